@@ -44,3 +44,20 @@ def sql_decode(c: str) -> str:
 
 def sql_parse_id_nonzero(c: str) -> str:
     return f"NULLIF({sql_parse_id(c)}, 0)"
+
+
+def sql_search_key(label: str) -> str:
+    """Accent-folded, upper-cased, white-space runs squeezed, trimmed; '' as NULL."""
+    squeezed = f"regexp_replace(upper(strip_accents({label})), '{SQL_WS}+', ' ', 'g')"
+    return f"NULLIF({sql_strip(squeezed)}, '')"
+
+
+# Full-width digits, hyphen-minus, full stop and the ideographic space, the
+# compatibility characters of typed codes that NFKC folds to ASCII.
+_FULL_WIDTH = "０１２３４５６７８９－．　"
+_ASCII_FORMS = "0123456789-. "
+
+
+def sql_typed_cep(c: str) -> str:
+    folded = f"translate({c}, '{_FULL_WIDTH}', '{_ASCII_FORMS}')"
+    return sql_clean_cep(f"regexp_replace({sql_strip(folded)}, '[.-]', '', 'g')")

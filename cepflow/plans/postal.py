@@ -26,9 +26,10 @@ CLEAN = "clean"
 COMPAT = "compat"
 
 
-def clean_streets(streets: DataFrame) -> DataFrame:
+def clean_streets(streets: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Distinct cleaned street tuples with parsed keys."""
     return streets.select(
+        *keys,
         clean_cep("cep").alias("CEP"),
         street_label("tlo_tx", "log_no", inner_newlines_to_space=True).alias("LOGRADOURO"),
         clean_newlines("log_complemento").alias("COMPLEMENTO_LOGRADOURO"),
@@ -39,9 +40,10 @@ def clean_streets(streets: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def clean_localities(localities: DataFrame) -> DataFrame:
+def clean_localities(localities: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Distinct locality tuples; rows whose id does not parse can never match."""
     return localities.select(
+        *keys,
         parse_id("loc_nu").alias("COD_LOCALIDADE"),
         clean_newlines("loc_no").alias("NOME_LOCALIDADE"),
         decode_locality_type("loc_in_tipo_loc").alias("DESC_LOCALIDADE"),
@@ -49,10 +51,11 @@ def clean_localities(localities: DataFrame) -> DataFrame:
     ).where(F.col("COD_LOCALIDADE").isNotNull()).distinct()
 
 
-def clean_neighbourhoods(neighbourhoods: DataFrame) -> DataFrame:
+def clean_neighbourhoods(neighbourhoods: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Distinct (id, locality id, name) tuples; the locality id is kept in the
     tuple, as two rows differing only there give two output rows."""
     return neighbourhoods.select(
+        *keys,
         parse_id("bai_nu").alias("COD_BAIRRO"),
         parse_id("loc_nu").alias("COD_LOCALIDADE_BAIRRO"),
         clean_newlines("bai_no").alias("NOME_BAIRRO"),
@@ -61,6 +64,7 @@ def clean_neighbourhoods(neighbourhoods: DataFrame) -> DataFrame:
 
 def build_postal_table(streets: DataFrame, neighbourhoods: DataFrame, localities: DataFrame,
                        mode: str = CLEAN, bad_codes: str = "null",
+                       keys: tuple[str, ...] = (),
                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Three record tables (all-text columns, as parsed) to the postal table.
 
@@ -70,23 +74,28 @@ def build_postal_table(streets: DataFrame, neighbourhoods: DataFrame, localities
     unknown types, integer CEP, duplicates kept, missing keys matching.
     ``bad_codes`` applies to compat only: "raise" fails on a non-numeric CEP
     or municipality code as the original tool did, "null" turns it to NULL.
+    ``keys`` names columns (such as the extract a row came from) that are
+    kept in front of the output and must also match in both joins, so ids
+    only match within their own release.
     """
+    keys = tuple(keys)
     if mode == CLEAN:
-        return _build_clean(streets, neighbourhoods, localities, max_broadcast_rows)
+        return _build_clean(streets, neighbourhoods, localities, keys, max_broadcast_rows)
     if mode == COMPAT:
-        return _build_compat(streets, neighbourhoods, localities, bad_codes,
+        return _build_compat(streets, neighbourhoods, localities, bad_codes, keys,
                              max_broadcast_rows)
     raise ValueError(f"mode must be '{CLEAN}' or '{COMPAT}', not {mode!r}")
 
 
-def _build_clean(streets, neighbourhoods, localities, max_broadcast_rows):
-    s = clean_streets(streets)
-    loc = bounded_broadcast(clean_localities(localities), max_broadcast_rows)
-    bai = bounded_broadcast(clean_neighbourhoods(neighbourhoods).drop("COD_LOCALIDADE_BAIRRO"),
-                            max_broadcast_rows)
-    joined = (s.join(loc, "COD_LOCALIDADE", "left")
-              .join(bai, "COD_BAIRRO", "left"))
-    return joined.select(*POSTAL_COLUMNS).na.drop(how="all")
+def _build_clean(streets, neighbourhoods, localities, keys, max_broadcast_rows):
+    s = clean_streets(streets, keys)
+    loc = bounded_broadcast(clean_localities(localities, keys), max_broadcast_rows)
+    bai = bounded_broadcast(
+        clean_neighbourhoods(neighbourhoods, keys).drop("COD_LOCALIDADE_BAIRRO"),
+        max_broadcast_rows)
+    joined = (s.join(loc, [*keys, "COD_LOCALIDADE"], "left")
+              .join(bai, [*keys, "COD_BAIRRO"], "left"))
+    return joined.select(*keys, *POSTAL_COLUMNS).na.drop(how="all", subset=POSTAL_COLUMNS)
 
 
 def _compat_text(c: str) -> F.Column:
@@ -108,8 +117,9 @@ def _compat_integer(c: str, what: str, bad_codes: str) -> F.Column:
     return F.when(value != 0, value)
 
 
-def _build_compat(streets, neighbourhoods, localities, bad_codes, max_broadcast_rows):
+def _build_compat(streets, neighbourhoods, localities, bad_codes, keys, max_broadcast_rows):
     s = streets.select(
+        *keys,
         _compat_integer("cep", "cep", bad_codes).alias("CEP"),
         street_label_compat(na_to_null("tlo_tx"), na_to_null("log_no")).alias("LOGRADOURO"),
         _compat_text("log_complemento").alias("COMPLEMENTO_LOGRADOURO"),
@@ -119,20 +129,26 @@ def _build_compat(streets, neighbourhoods, localities, bad_codes, max_broadcast_
     ).withColumn("LOGRADOURO", clean_newlines("LOGRADOURO"))
     decoded = decode_locality_type(_compat_text("loc_in_tipo_loc"))
     loc = localities.select(
+        *[F.col(k).alias(f"L_{k}") for k in keys],
         _compat_key("loc_nu").alias("L_COD"),
         _compat_text("loc_no").alias("NOME_LOCALIDADE"),
         F.coalesce(decoded, F.lit("nan")).alias("DESC_LOCALIDADE"),
         _compat_integer("mun_nu", "municipality code", bad_codes).alias("MUNICIPIO_IBGE"),
     )
     bai = neighbourhoods.select(
+        *[F.col(k).alias(f"B_{k}") for k in keys],
         _compat_key("bai_nu").alias("B_COD"),
         _compat_text("bai_no").alias("NOME_BAIRRO"),
     )
     loc = bounded_broadcast(loc, max_broadcast_rows)
     bai = bounded_broadcast(bai, max_broadcast_rows)
-    joined = (s.join(loc, s["COD_LOCALIDADE"].eqNullSafe(loc["L_COD"]), "left")
-              .join(bai, F.col("COD_BAIRRO").eqNullSafe(bai["B_COD"]), "left"))
-    return joined.select(*POSTAL_COLUMNS)
+    on_loc = F.col("COD_LOCALIDADE").eqNullSafe(F.col("L_COD"))
+    on_bai = F.col("COD_BAIRRO").eqNullSafe(F.col("B_COD"))
+    for k in keys:
+        on_loc = on_loc & (F.col(k) == F.col(f"L_{k}"))
+        on_bai = on_bai & (F.col(k) == F.col(f"B_{k}"))
+    joined = s.join(loc, on_loc, "left").join(bai, on_bai, "left")
+    return joined.select(*keys, *POSTAL_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the clean postal table over the three record
