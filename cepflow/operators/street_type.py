@@ -1,8 +1,10 @@
 """Predicting a missing street type (Rua, Avenida, ...) from the street name.
 
-A Spark ML pipeline: the name is accent-folded and lower-cased, split into
-words, hashed into term counts, and a multinomial Naive Bayes model is
-fitted on the street lines that do have a type.  Fitting is one distributed
+A Spark ML pipeline: the name is accent-folded and lower-cased and split
+into words; the short name's leading token (which abbreviates the type, as
+in 'R Paineiras' or 'T Quelcaão') is added as one more term; the terms are
+hashed into counts and a multinomial Naive Bayes model is fitted on the
+street lines that do have a type.  Fitting is one distributed
 aggregation of term counts per type, so it scales with the street table; the
 model itself is a (types x hashed terms) matrix, small and bounded by the
 number of hash buckets.
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,10 +29,14 @@ HASH_BUCKETS = 1 << 16
 def _typed(streets: DataFrame) -> DataFrame:
     """Distinct street lines with the normalised type key and folded name."""
     t = strip_white_space("tlo_tx")
-    return (streets.select("log_nu", "log_no", "tlo_tx").distinct()
+    name = F.lower(fold_accents(clean_newlines(F.coalesce(F.col("log_no"), F.lit("")))))
+    words = F.filter(F.split(name, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    short = F.lower(F.regexp_extract(F.coalesce(F.col("log_no_abrev"), F.lit("")),
+                                     r"^\s*(\S+)\s", 1))
+    terms = F.when(short != "", F.concat(words, F.array(F.concat(F.lit("short:"), short))))
+    return (streets.select("log_nu", "log_no", "log_no_abrev", "tlo_tx").distinct()
             .withColumn("type_key", F.when(t != "", F.upper(t)))
-            .withColumn("text", F.lower(fold_accents(clean_newlines(
-                F.coalesce(F.col("log_no"), F.lit("")))))))
+            .withColumn("words", F.coalesce(terms, words)))
 
 
 def type_display_names(streets: DataFrame) -> DataFrame:
@@ -44,15 +50,11 @@ def type_display_names(streets: DataFrame) -> DataFrame:
 
 
 def fit_street_type_model(labelled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
-    """Fit on rows with ``text`` and ``type_key``; the returned model maps
-    ``text`` to ``predicted_key`` and needs no label column."""
+    """Fit on rows with ``words`` and ``type_key``; the returned model maps
+    ``words`` to ``predicted_key`` and needs no label column."""
     indexer = StringIndexer(inputCol="type_key", outputCol="label",
                             handleInvalid="skip").fit(labelled)
-    features = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+",
-                       minTokenLength=1),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_BUCKETS),
-    ]
+    features = [HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_BUCKETS)]
     bayes = Pipeline(stages=[*features, NaiveBayes(
         featuresCol="features", labelCol="label", smoothing=smoothing,
         modelType="multinomial")]).fit(indexer.transform(labelled))
