@@ -6,14 +6,14 @@ the query with the offending value, as a strict integer cast should.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..layouts import LOCALITY_TYPES
-from .text import WHITE_SPACE, col, strip_white_space
+from .text import NFKC, col, nfkc, strip_white_space
 
-# Integer, or decimal whose fraction is all zeros, inside optional white space.
-_ID_PATTERN = rf"^[{WHITE_SPACE}]*([+-]?[0-9]+)(?:\.0*)?[{WHITE_SPACE}]*$"
+# Integer, or decimal whose fraction is all zeros (after trimming).
+_ID_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 # Decimal number: optional sign, digits, optional fraction, optional exponent.
 _DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 _INFINITY_PATTERN = r"^(?i)([+-]?)(inf|infinity)$"
@@ -21,8 +21,8 @@ _INFINITY_PATTERN = r"^(?i)([+-]?)(inf|infinity)$"
 
 def parse_id(c: str | Column) -> Column:
     """Lenient id parse: ' 12' and '12.0' give 12; '12d', 'x', '' give NULL."""
-    digits = F.regexp_extract(col(c), _ID_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("long"))
+    t = strip_white_space(c)
+    return F.when(t.rlike(_ID_PATTERN), F.substring_index(t, ".", 1).try_cast("long"))
 
 
 def parse_id_nonzero(c: str | Column) -> Column:
@@ -39,12 +39,20 @@ def clean_cep(c: str | Column) -> Column:
     return F.when(ok, F.lpad(t, 8, "0"))
 
 
-def normalize_typed_cep(c: str | Column) -> Column:
+def normalize_typed_cep(c: str | Column, normalised: bool = False) -> Column:
     """A client-typed code: NFKC (full-width digits), outer white space and
-    every '.' and '-' removed, then cleaned as ``clean_cep``."""
-    from .text import nfkc
-    t = F.regexp_replace(strip_white_space(nfkc(col(c))), r"[.\-]", "")
-    return clean_cep(t)
+    every '.' and '-' removed, then cleaned as ``clean_cep``.  With
+    ``normalised`` the input has already been through NFKC."""
+    text = col(c) if normalised else nfkc(col(c))
+    return clean_cep(F.regexp_replace(strip_white_space(text), r"[.\-]", ""))
+
+
+def with_typed_cep(df: DataFrame, source_col: str, out_col: str = "cep") -> DataFrame:
+    """``df`` with ``out_col``, the normalised code of ``source_col``; only
+    rows with characters NFKC changes beyond the Latin table use Python."""
+    tmp = f"_{out_col}_nfkc"
+    return (NFKC.apply(df, source_col, tmp)
+            .withColumn(out_col, normalize_typed_cep(tmp, normalised=True)).drop(tmp))
 
 
 def is_eight_digit_cep(c: str | Column) -> Column:

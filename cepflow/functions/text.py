@@ -22,7 +22,10 @@ from ..layouts import NA_TOKENS
 # medium mathematical space, ideographic space.
 WHITE_SPACE = (r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}"
                r"\x{2029}\x{202F}\x{205F}\x{3000}")
-_OUTER_WS = rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
+# The same characters, listed one by one for ``btrim``.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col(c: str | Column) -> Column:
@@ -31,9 +34,7 @@ def col(c: str | Column) -> Column:
 
 def strip_white_space(c: str | Column) -> Column:
     """Remove leading and trailing white space of any Unicode kind."""
-    # '$' in Java also matches before a final line break; a trailing LF is
-    # itself white space, so the greedy class absorbs it either way.
-    return F.regexp_replace(col(c), _OUTER_WS, "")
+    return F.btrim(col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def clean_newlines(c: str | Column) -> Column:
@@ -86,9 +87,60 @@ def fold_accents(s: pd.Series) -> pd.Series:
     return s.map(lambda v: _fold(v) if isinstance(v, str) else None)
 
 
-def search_key(label: str | Column) -> Column:
+class CharacterMapping:
+    """A Unicode normalisation split into a JVM fast path and a Python rest.
+
+    For the Latin letters (U+0080 to U+024F) the normalisation of each
+    character is computed here, by rule, with ``unicodedata``: characters
+    that map to one character form a ``translate`` table run in the JVM;
+    text holding any other non-ASCII character (outside that range, or
+    mapping to several characters) takes the exact pandas UDF.  ASCII text is
+    unchanged by both normalisations.
+    """
+
+    def __init__(self, normalise, udf):
+        src, dst, multi = [], [], []
+        for code in range(0x80, 0x250):
+            ch = chr(code)
+            out = normalise(ch)
+            if out == ch:
+                continue
+            if len(out) == 1:
+                src.append(ch)
+                dst.append(out)
+            else:
+                multi.append(ch)
+        self.source, self.target = "".join(src), "".join(dst)
+        slow = "".join(f"\\x{{{ord(ch):X}}}" for ch in multi)
+        self.slow_pattern = "[^\\x00-\\x{24F}]" + (f"|[{slow}]" if slow else "")
+        self.udf = udf
+
+    def fast(self, c: Column) -> Column:
+        return F.translate(c, self.source, self.target)
+
+    def apply(self, df, source_col: str, out_col: str):
+        """``df`` with ``out_col`` = the normalised ``source_col``.
+
+        A JVM-only check first looks for rows the table cannot handle; when
+        there are none (the common case) every row takes the ``translate``
+        path in one pass, otherwise only those rows run through the UDF and
+        the two paths are unioned."""
+        needs = F.coalesce(F.col(source_col).rlike(self.slow_pattern), F.lit(False))
+        if df.where(needs).isEmpty():
+            return df.withColumn(out_col, self.fast(F.col(source_col)))
+        fast = df.where(~needs).withColumn(out_col, self.fast(F.col(source_col)))
+        slow = df.where(needs).withColumn(out_col, self.udf(F.col(source_col)))
+        return fast.unionByName(slow)
+
+
+ACCENT_FOLD = CharacterMapping(_fold, fold_accents)
+NFKC = CharacterMapping(lambda ch: unicodedata.normalize("NFKC", ch), nfkc)
+
+
+def search_key(label: str | Column, folded: bool = False) -> Column:
     """Accent- and case-insensitive key: folded, upper-cased, white-space runs
-    collapsed to one space, trimmed; '' becomes NULL."""
-    folded = F.upper(fold_accents(col(label)))
+    collapsed to one space, trimmed; '' becomes NULL.  With ``folded`` the
+    input is already accent-folded (see ``ACCENT_FOLD.apply``)."""
+    folded = F.upper(col(label) if folded else fold_accents(col(label)))
     squeezed = strip_white_space(F.regexp_replace(folded, f"[{WHITE_SPACE}]+", " "))
     return F.when(squeezed != "", squeezed)

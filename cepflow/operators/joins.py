@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import clean_newlines, decode_locality_type, parse_id, parse_id_nonzero
+from ..functions import decode_locality_type, parse_id, parse_id_nonzero
 
 # About 50 MB of dimension rows at ~100 bytes a row.
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
@@ -22,9 +22,15 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when its row count is proven small, else ``df``."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                      proof: DataFrame | None = None) -> DataFrame:
+    """``F.broadcast(df)`` when its row count is proven small, else ``df``.
+
+    ``proof`` is a DataFrame with at least as many rows as ``df`` that is
+    cheaper to count, such as the raw table ``df`` was cleaned and
+    de-duplicated from (a limit over a Parquet scan reads only the first
+    rows)."""
+    return F.broadcast(df) if has_at_most(proof if proof is not None else df, max_rows) else df
 
 
 def left_join(facts: DataFrame, dimension: DataFrame, on: str | list[str] | Column,
@@ -67,4 +73,4 @@ def join_neighbourhood(streets: DataFrame, neighbourhoods: DataFrame,
 
 
 __all__ = ["bounded_broadcast", "has_at_most", "left_join", "join_locality",
-           "join_neighbourhood", "locality_attributes", "clean_newlines"]
+           "join_neighbourhood", "locality_attributes"]

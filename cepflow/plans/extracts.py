@@ -64,7 +64,6 @@ def release_postal_table(data_files: DataFrame, group: str, mode: str = CLEAN,
     """The postal table of every complete group (extract or archive) of
     routed data files; incomplete groups yield no rows."""
     picked = pick_release_files(data_files, group).join(complete_groups(data_files, group), group)
-    picked = picked.repartition(group, "path")
     streets = parse_kind(picked, KIND_STREET, [group])
     neighbourhoods = parse_kind(picked, KIND_NEIGHBOURHOOD, [group])
     localities = parse_kind(picked, KIND_LOCALITY, [group])

@@ -89,10 +89,11 @@ def build_postal_table(streets: DataFrame, neighbourhoods: DataFrame, localities
 
 def _build_clean(streets, neighbourhoods, localities, keys, max_broadcast_rows):
     s = clean_streets(streets, keys)
-    loc = bounded_broadcast(clean_localities(localities, keys), max_broadcast_rows)
+    loc = bounded_broadcast(clean_localities(localities, keys), max_broadcast_rows,
+                            proof=localities)
     bai = bounded_broadcast(
         clean_neighbourhoods(neighbourhoods, keys).drop("COD_LOCALIDADE_BAIRRO"),
-        max_broadcast_rows)
+        max_broadcast_rows, proof=neighbourhoods)
     joined = (s.join(loc, [*keys, "COD_LOCALIDADE"], "left")
               .join(bai, [*keys, "COD_BAIRRO"], "left"))
     return joined.select(*keys, *POSTAL_COLUMNS).na.drop(how="all", subset=POSTAL_COLUMNS)
@@ -140,8 +141,8 @@ def _build_compat(streets, neighbourhoods, localities, bad_codes, keys, max_broa
         _compat_key("bai_nu").alias("B_COD"),
         _compat_text("bai_no").alias("NOME_BAIRRO"),
     )
-    loc = bounded_broadcast(loc, max_broadcast_rows)
-    bai = bounded_broadcast(bai, max_broadcast_rows)
+    loc = bounded_broadcast(loc, max_broadcast_rows, proof=localities)
+    bai = bounded_broadcast(bai, max_broadcast_rows, proof=neighbourhoods)
     on_loc = F.col("COD_LOCALIDADE").eqNullSafe(F.col("L_COD"))
     on_bai = F.col("COD_BAIRRO").eqNullSafe(F.col("B_COD"))
     for k in keys:

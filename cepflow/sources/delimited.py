@@ -36,21 +36,30 @@ def _field_pattern(sep: str) -> str:
 
 def split_records(files: DataFrame, content_col: str = "content",
                   encoding: str = SOURCE_ENCODING,
-                  terminator: str = RECORD_TERMINATOR) -> DataFrame:
+                  terminator: str = RECORD_TERMINATOR, spread: bool = True) -> DataFrame:
     """One row per record of each file: all input columns but the content,
     ``record_number`` (1-based, blank records counted) and ``record`` (one
     leading LF removed).  A final empty piece after the last terminator is
-    not a record; records that are then empty are dropped."""
+    not a record; records that are then empty are dropped.
+
+    A file's bytes sit in one row, so one task splits it.  With ``spread``
+    the records are then hash-distributed by (file, record number), so the
+    tokenising of one very large file runs on many tasks; adaptive execution
+    coalesces the partitions again when the data is small."""
     keep = [c for c in files.columns if c != content_col]
     text = F.decode(F.col(content_col), encoding)
-    pieces = F.split(text, _regex_literal(terminator), -1)
-    exploded = files.select(*keep, F.size(pieces).alias("_n"),
-                            F.posexplode(pieces).alias("_pos", "_piece"))
+    # Split once per file, below the generator: an expression on the file's
+    # bytes placed beside the generator would be evaluated (and the bytes
+    # carried) once per record instead.
+    pieces = files.select(*keep, F.split(text, _regex_literal(terminator), -1).alias("_pieces"))
+    pieces = pieces.select(*keep, F.size("_pieces").alias("_n"), "_pieces")
+    exploded = pieces.select(*keep, "_n", F.posexplode("_pieces").alias("_pos", "_piece"))
     last_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("_piece") == "")
-    return (exploded.where(~last_empty)
-            .select(*keep, (F.col("_pos") + 1).cast("long").alias("record_number"),
-                    F.regexp_replace("_piece", "^\n", "").alias("record"))
-            .where(F.col("record") != ""))
+    records = (exploded.where(~last_empty)
+               .select(*keep, (F.col("_pos") + 1).cast("long").alias("record_number"),
+                       F.regexp_replace("_piece", "^\n", "").alias("record"))
+               .where(F.col("record") != ""))
+    return records.repartition(*keep, "record_number") if spread else records
 
 
 def _regex_literal(s: str) -> str:

@@ -84,3 +84,24 @@ def test_strict_integer_fails_naming_the_value(spark):
     df = spark.createDataFrame([("123",), ("12a",)], "v string")
     with pytest.raises(PySparkException, match="12a"):
         df.select(fn.strict_integer("v", "cep")).collect()
+
+
+def test_character_mapping_paths_agree(spark):
+    from cepflow.functions import ACCENT_FOLD, NFKC
+    import unicodedata
+    # Latin letters take the JVM table; the rest (combining marks, ligatures,
+    # full-width forms, fractions) take the exact UDF.
+    values = ["Praça Sé", "Ĳssel", "ﬁm", "áb", "１２３", "½", "Ōtsu", None, ""]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    folded = {r.v: r.f for r in ACCENT_FOLD.apply(df, "v", "f").collect()}
+    nfkc = {r.v: r.f for r in NFKC.apply(df, "v", "f").collect()}
+    for v in values:
+        if v is None:
+            continue
+        want = "".join(ch for ch in unicodedata.normalize("NFKD", v)
+                       if not unicodedata.combining(ch))
+        assert folded[v] == want, v
+        assert nfkc[v] == unicodedata.normalize("NFKC", v), v
+    plain = spark.createDataFrame([("Praça",), ("Rua",)], "v string")
+    assert "EvalPython" not in ACCENT_FOLD.apply(plain, "v", "f")._jdf.queryExecution() \
+        .executedPlan().toString()

@@ -18,7 +18,8 @@ COLS = ["a", "b", "c"]
 
 def read(spark, text: str):
     files = _files(spark, text.encode("iso-8859-1")).select("path", "content")
-    return [tuple(r)[1:] for r in delimited.read_delimited_files(files, COLS).collect()]
+    rows = [tuple(r)[1:] for r in delimited.read_delimited_files(files, COLS).collect()]
+    return sorted(rows, key=lambda t: [(v is None, v or "") for v in t])
 
 
 def test_quotes_separators_and_escapes(spark):
