@@ -92,7 +92,7 @@ def archive_postal_tables_from(archives: DataFrame, mode: str = CLEAN,
     """The postal table of every archive whose package has all three kinds."""
     data = nested_data_files(archives).select(
         "archive", F.col("member").alias("path"), route_kind("member").alias("kind"), "content")
-    return release_postal_table(data, "archive", mode=mode, bad_codes=bad_codes)
+    return release_postal_table(data, "archive", mode=mode, bad_codes=bad_codes, sized=False)
 
 
 # ---------------------------------------------------------------- jobs

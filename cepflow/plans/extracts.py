@@ -59,16 +59,36 @@ def complete_groups(data_files: DataFrame, group: str) -> DataFrame:
             .where(F.col("_k") == 3).select(group))
 
 
+# Dimension files up to this many bytes in total are broadcast once parsed
+# (a parsed row takes a few times its bytes in memory).
+MAX_BROADCAST_FILE_BYTES = 32 << 20
+
+
+def dimension_files_are_small(picked: DataFrame, max_bytes: int = MAX_BROADCAST_FILE_BYTES) -> bool:
+    """True when the locality and neighbourhood files picked hold at most
+    ``max_bytes`` each in total, read from the ``length`` column only."""
+    sizes = (picked.where(F.col("kind") != KIND_STREET).groupBy("kind")
+             .agg(F.sum("length").alias("bytes")).collect())
+    return all(r["bytes"] <= max_bytes for r in sizes)
+
+
 def release_postal_table(data_files: DataFrame, group: str, mode: str = CLEAN,
-                         bad_codes: str = "null") -> DataFrame:
+                         bad_codes: str = "null", sized: bool = True) -> DataFrame:
     """The postal table of every complete group (extract or archive) of
-    routed data files; incomplete groups yield no rows."""
+    routed data files; incomplete groups yield no rows.
+
+    With ``sized`` the files carry their byte ``length`` and the dimension
+    broadcast is decided from it; otherwise (archive members, whose sizes
+    are only known after expanding) Spark's adaptive execution decides from
+    the parsed dimensions' measured size."""
     picked = pick_release_files(data_files, group).join(complete_groups(data_files, group), group)
+    decided = dimension_files_are_small(picked) if sized else False
     streets = parse_kind(picked, KIND_STREET, [group])
     neighbourhoods = parse_kind(picked, KIND_NEIGHBOURHOOD, [group])
     localities = parse_kind(picked, KIND_LOCALITY, [group])
     return build_postal_table(streets, neighbourhoods, localities, mode=mode,
-                              bad_codes=bad_codes, keys=(group,))
+                              bad_codes=bad_codes, keys=(group,),
+                              broadcast_dimensions=decided)
 
 
 # ---------------------------------------------------------------- jobs

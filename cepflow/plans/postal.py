@@ -65,7 +65,8 @@ def clean_neighbourhoods(neighbourhoods: DataFrame, keys: tuple[str, ...] = ())
 def build_postal_table(streets: DataFrame, neighbourhoods: DataFrame, localities: DataFrame,
                        mode: str = CLEAN, bad_codes: str = "null",
                        keys: tuple[str, ...] = (),
-                       max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                       max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                       broadcast_dimensions: bool | None = None) -> DataFrame:
     """Three record tables (all-text columns, as parsed) to the postal table.
 
     ``mode="clean"`` gives the intended values: NULL for missing, CEP as an
@@ -77,23 +78,32 @@ def build_postal_table(streets: DataFrame, neighbourhoods: DataFrame, localities
     ``keys`` names columns (such as the extract a row came from) that are
     kept in front of the output and must also match in both joins, so ids
     only match within their own release.
+    ``broadcast_dimensions``: None counts each raw dimension (up to
+    ``max_broadcast_rows``) before broadcasting it; True means the caller
+    has proven both small; False leaves the choice to Spark's planner and
+    adaptive execution, which broadcast only what they measure as small.
     """
     keys = tuple(keys)
     if mode == CLEAN:
-        return _build_clean(streets, neighbourhoods, localities, keys, max_broadcast_rows)
+        return _build_clean(streets, neighbourhoods, localities, keys, max_broadcast_rows,
+                            broadcast_dimensions)
     if mode == COMPAT:
         return _build_compat(streets, neighbourhoods, localities, bad_codes, keys,
-                             max_broadcast_rows)
+                             max_broadcast_rows, broadcast_dimensions)
     raise ValueError(f"mode must be '{CLEAN}' or '{COMPAT}', not {mode!r}")
 
 
-def _build_clean(streets, neighbourhoods, localities, keys, max_broadcast_rows):
+def _dimension(df: DataFrame, raw: DataFrame, max_rows: int, decided: bool | None) -> DataFrame:
+    if decided is None:
+        return bounded_broadcast(df, max_rows, proof=raw)
+    return F.broadcast(df) if decided else df
+
+
+def _build_clean(streets, neighbourhoods, localities, keys, max_broadcast_rows, decided):
     s = clean_streets(streets, keys)
-    loc = bounded_broadcast(clean_localities(localities, keys), max_broadcast_rows,
-                            proof=localities)
-    bai = bounded_broadcast(
-        clean_neighbourhoods(neighbourhoods, keys).drop("COD_LOCALIDADE_BAIRRO"),
-        max_broadcast_rows, proof=neighbourhoods)
+    loc = _dimension(clean_localities(localities, keys), localities, max_broadcast_rows, decided)
+    bai = _dimension(clean_neighbourhoods(neighbourhoods, keys).drop("COD_LOCALIDADE_BAIRRO"),
+                     neighbourhoods, max_broadcast_rows, decided)
     joined = (s.join(loc, [*keys, "COD_LOCALIDADE"], "left")
               .join(bai, [*keys, "COD_BAIRRO"], "left"))
     return joined.select(*keys, *POSTAL_COLUMNS).na.drop(how="all", subset=POSTAL_COLUMNS)
@@ -118,7 +128,8 @@ def _compat_integer(c: str, what: str, bad_codes: str) -> F.Column:
     return F.when(value != 0, value)
 
 
-def _build_compat(streets, neighbourhoods, localities, bad_codes, keys, max_broadcast_rows):
+def _build_compat(streets, neighbourhoods, localities, bad_codes, keys, max_broadcast_rows,
+                  decided):
     s = streets.select(
         *keys,
         _compat_integer("cep", "cep", bad_codes).alias("CEP"),
@@ -141,8 +152,8 @@ def _build_compat(streets, neighbourhoods, localities, bad_codes, keys, max_broa
         _compat_key("bai_nu").alias("B_COD"),
         _compat_text("bai_no").alias("NOME_BAIRRO"),
     )
-    loc = bounded_broadcast(loc, max_broadcast_rows, proof=localities)
-    bai = bounded_broadcast(bai, max_broadcast_rows, proof=neighbourhoods)
+    loc = _dimension(loc, localities, max_broadcast_rows, decided)
+    bai = _dimension(bai, neighbourhoods, max_broadcast_rows, decided)
     on_loc = F.col("COD_LOCALIDADE").eqNullSafe(F.col("L_COD"))
     on_bai = F.col("COD_BAIRRO").eqNullSafe(F.col("B_COD"))
     for k in keys:
