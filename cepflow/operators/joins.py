@@ -34,9 +34,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 
 
 def left_join(facts: DataFrame, dimension: DataFrame, on: str | list[str] | Column,
-              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+              proof: DataFrame | None = None) -> DataFrame:
     """Left outer join that broadcasts the dimension only when it is small."""
-    return facts.join(bounded_broadcast(dimension, max_broadcast_rows), on, "left")
+    return facts.join(bounded_broadcast(dimension, max_broadcast_rows, proof), on, "left")
 
 
 def locality_attributes(localities: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def join_locality(streets: DataFrame, localities: DataFrame,
     each locality row sharing its parsed locality id (NULL never matches)."""
     s = streets.select("log_nu", parse_id("loc_nu").alias("cod_localidade"))
     joined = left_join(s, locality_attributes(localities), "cod_localidade",
-                       max_broadcast_rows)
+                       max_broadcast_rows, proof=localities)
     return joined.select("log_nu", "cod_localidade", "nome_localidade",
                          "desc_localidade", "municipio_ibge")
 
@@ -68,7 +69,7 @@ def join_neighbourhood(streets: DataFrame, neighbourhoods: DataFrame,
     n = (neighbourhoods.select(parse_id("bai_nu").alias("cod_bairro"),
                                F.col("bai_no").alias("nome_bairro"))
          .where(F.col("cod_bairro").isNotNull()))
-    return left_join(s, n, "cod_bairro", max_broadcast_rows).select(
+    return left_join(s, n, "cod_bairro", max_broadcast_rows, proof=neighbourhoods).select(
         "log_nu", "cod_bairro", "nome_bairro")
 
 

@@ -20,8 +20,8 @@ def orphan_street_keys(streets: DataFrame, neighbourhoods: DataFrame,
     bai_ids = (neighbourhoods.select(parse_id("bai_nu").alias("bk"))
                .where(F.col("bk").isNotNull()).distinct().withColumn("bai_found", F.lit(True)))
     flagged = (s.withColumn("lk", parse_id("loc_nu")).withColumn("bk", parse_id("bai_nu_ini"))
-               .join(bounded_broadcast(loc_ids), "lk", "left")
-               .join(bounded_broadcast(bai_ids), "bk", "left")
+               .join(bounded_broadcast(loc_ids, proof=localities), "lk", "left")
+               .join(bounded_broadcast(bai_ids, proof=neighbourhoods), "bk", "left")
                .select("log_nu", "loc_nu", "bai_nu_ini",
                        (F.col("loc_nu").isNotNull() & F.col("loc_found").isNull())
                        .alias("missing_locality"),
@@ -60,7 +60,7 @@ def neighbourhood_locality_mismatch(streets: DataFrame, neighbourhoods: DataFram
     n = (neighbourhoods.select(parse_id("bai_nu").alias("k"),
                                parse_id("loc_nu").alias("neighbourhood_locality"))
          .where(F.col("k").isNotNull() & F.col("neighbourhood_locality").isNotNull()).distinct())
-    return (s.join(bounded_broadcast(n), "k")
+    return (s.join(bounded_broadcast(n, proof=neighbourhoods), "k")
             .where(F.col("street_locality") != F.col("neighbourhood_locality"))
             .select("log_nu", "street_locality", "neighbourhood_locality").distinct())
 
