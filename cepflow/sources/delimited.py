@@ -130,6 +130,18 @@ def read_delimited_paths(spark: SparkSession, paths: list[str] | str, columns: l
     return kept_records(parse_records(records, columns, sep=sep), columns, ["path"])
 
 
+def union_shards(shards: list[DataFrame]) -> DataFrame:
+    """UNION ALL of per-state tables, aligned by column name; a column one
+    shard lacks is NULL there.  One multi-file read (``read_delimited_files``
+    over all shard files) is the cheaper way when the shards are files."""
+    if not shards:
+        raise ValueError("no street shard to union")
+    out = shards[0]
+    for shard in shards[1:]:
+        out = out.unionByName(shard, allowMissingColumns=True)
+    return out
+
+
 def layout_width(kind: str | Column) -> Column:
     """Number of fields in the layout of a routed kind."""
     k = F.col(kind) if isinstance(kind, str) else kind

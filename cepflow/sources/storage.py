@@ -55,13 +55,25 @@ def list_stored_files(spark: SparkSession, folder: str, recursive: bool = True,
         reader = reader.option("pathGlobFilter", glob)
     try:
         df = reader.load(folder)
-        return df.select("path", "modification_time", "length")
+        return df.select("path", F.col("modificationTime").alias("modification_time"), "length")
     except Exception as err:
         if missing_ok and "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
         raise
 
 
+def stored_files(spark: SparkSession, folder: str, glob: str | None = None,
+                 recursive: bool = True) -> DataFrame:
+    """Files under a storage folder with their bytes, as the table of files
+    the archive and extract jobs read: (path, modification_time, length,
+    content).  Each file is one row, so each is read by one task."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(folder).select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content")
+
+
 def file_manifest(listing: DataFrame, prefix: str) -> DataFrame:
     """Current version of every file under ``prefix`` in a repeated listing:
     the latest modification time, and among those the largest length."""
@@ -71,9 +83,14 @@ def file_manifest(listing: DataFrame, prefix: str) -> DataFrame:
             .select("path", "v.modification_time", "v.length"))
 
 
-def select_data_files(paths: DataFrame, pattern: str = DATA_FILE_PATTERN) -> DataFrame:
-    """Distinct paths matching the data-file pattern at their start."""
-    return paths.select("path").where(matches_at_start("path", pattern)).distinct()
+def select_data_files(paths: DataFrame, pattern: str = DATA_FILE_PATTERN,
+                      require_match: bool = False) -> DataFrame:
+    """Distinct paths matching the data-file pattern at their start.  With
+    ``require_match`` an empty selection raises ``FileNotFoundError``."""
+    selected = paths.select("path").where(matches_at_start("path", pattern)).distinct()
+    if require_match and selected.isEmpty():
+        raise FileNotFoundError(f"no stored file matches '{pattern}'")
+    return selected
 
 
 def route_files(paths: DataFrame, pattern: str = DATA_FILE_PATTERN) -> DataFrame:

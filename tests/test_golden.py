@@ -86,3 +86,11 @@ def test_archive_inventory_statuses(spark):
     }
     assert {r.archive for r in archive_postal_tables_from(archives).collect()} == {
         "dne/arquivos/0.zip"}
+
+
+def test_archive_from_a_storage_folder(spark, tmp_folder):
+    from cepflow.sources.storage import stored_files
+    with open(f"{tmp_folder}/eDNE_Basico.zip", "wb") as fh:
+        fh.write(release_archive("\r"))
+    archives = stored_files(spark, tmp_folder, glob="*.zip")
+    assert rows_of(archive_postal_tables_from(archives)) == Counter(CLEAN_ROWS)
