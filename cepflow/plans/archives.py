@@ -14,7 +14,8 @@ from ..sources import archives as zips
 from ..sources import tables
 from ..session import scratch_folder
 from ..sources.storage import base_name, matches_at_start, route_kind
-from .extracts import ReleaseRun, read_release_tables, release_postal_table, write_release_tables
+from .extracts import (ReleaseRun, read_release_tables, release_postal_table,
+                       write_release_postal_table)
 from .postal import CLEAN
 
 # Direct children of the data folder, filtered before inflating.
@@ -87,12 +88,17 @@ def archive_inventory_from(archives: DataFrame) -> DataFrame:
                       n[KIND_STREET].alias("street_files"), status.alias("status"))
 
 
+def archive_data_files(archives: DataFrame) -> DataFrame:
+    """Routed data files of every archive's package, keyed by archive."""
+    return nested_data_files(archives).select(
+        "archive", F.col("member").alias("path"), route_kind("member").alias("kind"), "content")
+
+
 def archive_postal_tables_from(archives: DataFrame, mode: str = CLEAN,
                                bad_codes: str = "null") -> DataFrame:
     """The postal table of every archive whose package has all three kinds."""
-    data = nested_data_files(archives).select(
-        "archive", F.col("member").alias("path"), route_kind("member").alias("kind"), "content")
-    return release_postal_table(data, "archive", mode=mode, bad_codes=bad_codes, sized=False)
+    return release_postal_table(archive_data_files(archives), "archive", mode=mode,
+                                bad_codes=bad_codes, sized=False)
 
 
 # ---------------------------------------------------------------- jobs
@@ -125,8 +131,8 @@ def write_archive_postal_tables(spark: SparkSession, folder: str, output: str,
     ``output`` (Parquet and one ';'-separated text per archive), and list
     the skipped archives with what is wrong with them."""
     stored = tables.read_table(spark, folder, "postal_archives")
-    tables_dir, texts_dir = write_release_tables(archive_postal_tables_from(stored, mode=mode),
-                                                 "archive", output)
+    tables_dir, texts_dir = write_release_postal_table(archive_data_files(stored), "archive",
+                                                       output, mode=mode, sized=False)
     problems = archive_inventory_from(stored).where(F.col("status") != "ok")
     return ReleaseRun(tables_dir, texts_dir, problems)
 

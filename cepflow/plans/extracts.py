@@ -72,23 +72,56 @@ def dimension_files_are_small(picked: DataFrame, max_bytes: int = MAX_BROADCAST_
     return all(r["bytes"] <= max_bytes for r in sizes)
 
 
-def release_postal_table(data_files: DataFrame, group: str, mode: str = CLEAN,
-                         bad_codes: str = "null", sized: bool = True) -> DataFrame:
-    """The postal table of every complete group (extract or archive) of
-    routed data files; incomplete groups yield no rows.
-
-    With ``sized`` the files carry their byte ``length`` and the dimension
-    broadcast is decided from it; otherwise (archive members, whose sizes
-    are only known after expanding) Spark's adaptive execution decides from
-    the parsed dimensions' measured size."""
+def release_records(data_files: DataFrame, group: str, sized: bool = True
+                    ) -> tuple[DataFrame, bool]:
+    """Tokenised records of the files each complete group (extract or
+    archive) uses, spread over tasks, and whether its dimension files are
+    proven small enough to broadcast.
+
+    With ``sized`` the files carry their byte ``length`` and the broadcast
+    is decided from it; otherwise (archive members, whose sizes are only
+    known after expanding) Spark's adaptive execution decides from the
+    parsed dimensions' measured size."""
     picked = pick_release_files(data_files, group).join(complete_groups(data_files, group), group)
     decided = dimension_files_are_small(picked) if sized else False
-    streets = parse_kind(picked, KIND_STREET, [group])
-    neighbourhoods = parse_kind(picked, KIND_NEIGHBOURHOOD, [group])
-    localities = parse_kind(picked, KIND_LOCALITY, [group])
-    return build_postal_table(streets, neighbourhoods, localities, mode=mode,
-                              bad_codes=bad_codes, keys=(group,),
-                              broadcast_dimensions=decided)
+    records = delimited.split_records(picked.select(group, "kind", "content"))
+    return delimited.parse_records(records, []), decided
+
+
+def postal_from_records(parsed: DataFrame, group: str, decided: bool, mode: str = CLEAN,
+                        bad_codes: str = "null") -> DataFrame:
+    """The per-group postal table from ``release_records`` output."""
+    def kind_rows(kind: str) -> DataFrame:
+        return delimited.kept_records(parsed.where(F.col("kind") == kind), LAYOUTS[kind], [group])
+
+    return build_postal_table(kind_rows(KIND_STREET), kind_rows(KIND_NEIGHBOURHOOD),
+                              kind_rows(KIND_LOCALITY), mode=mode, bad_codes=bad_codes,
+                              keys=(group,), broadcast_dimensions=decided)
+
+
+def release_postal_table(data_files: DataFrame, group: str, mode: str = CLEAN,
+                         bad_codes: str = "null", sized: bool = True) -> DataFrame:
+    """The postal table of every complete group of routed data files;
+    incomplete groups yield no rows.  Lazy: each kind of table reads its
+    files in its own scan (see ``write_release_postal_table`` for the
+    single-read version used by the writing jobs)."""
+    parsed, decided = release_records(data_files, group, sized)
+    return postal_from_records(parsed, group, decided, mode, bad_codes)
+
+
+def write_release_postal_table(data_files: DataFrame, group: str, output: str,
+                               mode: str = CLEAN, bad_codes: str = "null",
+                               sized: bool = True) -> tuple[str, str]:
+    """Build and write per-group tables, reading every file once: the spread
+    records are persisted (memory, spilling to disk; recomputed from their
+    lineage if an executor is lost) for the three kinds, then released."""
+    parsed, decided = release_records(data_files, group, sized)
+    parsed = parsed.persist()
+    try:
+        return write_release_tables(postal_from_records(parsed, group, decided, mode, bad_codes),
+                                    group, output)
+    finally:
+        parsed.unpersist()
 
 
 # ---------------------------------------------------------------- jobs
@@ -195,8 +228,8 @@ def write_extract_postal_tables(spark: SparkSession, folder: str, output: str) -
     """Build and write the postal table of every complete extract, and list
     the extracts lacking a locality, neighbourhood or street file."""
     files = tables.read_table(spark, folder, "extract_files")
-    tables_dir, texts_dir = write_release_tables(extract_postal_tables_from(files), "extract",
-                                                 output)
+    tables_dir, texts_dir = write_release_postal_table(extract_data_files(files), "extract",
+                                                       output)
     problems = extract_inventory_from(files).where(~F.col("complete"))
     return ReleaseRun(tables_dir, texts_dir, problems)
 
