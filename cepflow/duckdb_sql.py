@@ -1,6 +1,6 @@
 """SQL fragments (DuckDB dialect) that state the library's cleaning rules.
 
-Queries keep their own reference SQL beside their code, built from these
+Queries keep their own check SQL beside their code, built from these
 fragments; tests run that SQL in DuckDB over the same Parquet tables and
 compare with the Spark result.
 """

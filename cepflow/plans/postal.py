@@ -163,7 +163,7 @@ def _build_compat(streets, neighbourhoods, localities, bad_codes, keys, max_broa
     return joined.select(*keys, *POSTAL_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the clean postal table over the three record
+# Check SQL (DuckDB) for the clean postal table over the three record
 # tables registered as views under their names.
 POSTAL_TABLE_SQL = f"""
 WITH s AS (

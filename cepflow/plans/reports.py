@@ -1,4 +1,4 @@
-"""Report jobs over the stored record tables, each with reference SQL.
+"""Report jobs over the stored record tables, each with check SQL.
 
 Jobs take ``(spark, folder)``; ``*_SQL`` states the same result in DuckDB
 SQL over the tables registered as views under their names.

@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared with DuckDB over the same tables."""
+"""Every job with check SQL, compared with DuckDB over the same tables."""
 
 import os
 
@@ -56,6 +56,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_check_sql(spark, scale, job, sql):
     folder = os.path.join(data_root(), scale)
     assert_same_rows(job(spark, folder), sql, folder)
