@@ -4,8 +4,10 @@ All three jobs keep their progress in a checkpoint folder and write through
 exactly-once sinks, so a stopped job restarted on the same folders neither
 repeats nor loses rows:
 
-* de-duplication and enrichment append to Spark's file sink, whose commit
-  log makes each micro-batch's files visible once;
+* de-duplication appends to Spark's file sink, whose commit log makes each
+  micro-batch's files visible once;
+* enrichment writes each micro-batch under its batch id (a replayed batch
+  overwrites its own folder);
 * the hourly counts are updated in place as late lookups arrive (update
   mode); each micro-batch's changed windows are written under their batch
   id, a replayed batch overwrites its own folder, and reading takes the
@@ -17,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import normalize_typed_cep
+from ..functions import with_typed_cep
+from ..operators.joins import has_at_most
 from .runner import read_changelog, run_to_end, write_changelog
 
 LOOKUP_SCHEMA = ("lookup_id bigint, cep_text string, requested_at timestamp, "
@@ -68,12 +71,21 @@ def lookup_counts_hourly(spark: SparkSession, source: str, output: str, checkpoi
                           "window_start timestamp, channel string, lookups bigint")
 
 
-def enriched(stream: DataFrame, postal: DataFrame) -> DataFrame:
-    """De-duplicated lookups joined to a fixed postal table on the code."""
-    looks = deduplicated(stream).select("lookup_id", "requested_at",
-                                        normalize_typed_cep("cep_text").alias("cep"))
+def enrich_batch(batch: DataFrame, postal: DataFrame,
+                 max_broadcast_codes: int = 1_000_000) -> DataFrame:
+    """One micro-batch of de-duplicated lookups joined to the postal table.
+
+    The batch's distinct codes (bounded by the trigger's batch size, and
+    counted before use) are broadcast to cut the postal table down to its
+    matching rows with a semi-join, so the large table is scanned but never
+    shuffled per batch; the small remainder is then left-joined."""
+    looks = with_typed_cep(batch.select("lookup_id", "requested_at", "cep_text"),
+                           "cep_text").drop("cep_text")
     rows = postal.where(F.col("CEP").isNotNull()).select(
         F.col("CEP").alias("cep"), "LOGRADOURO", "NOME_BAIRRO", "NOME_LOCALIDADE", "UF")
+    codes = looks.select("cep").where(F.col("cep").isNotNull()).distinct()
+    if has_at_most(codes, max_broadcast_codes):
+        rows = rows.join(F.broadcast(codes), "cep", "left_semi")
     return looks.join(rows, "cep", "left").select(
         "lookup_id", "requested_at", "cep", "LOGRADOURO", "NOME_BAIRRO", "NOME_LOCALIDADE", "UF")
 
@@ -84,11 +96,22 @@ ENRICHED_SCHEMA = ("lookup_id bigint, requested_at timestamp, cep string, LOGRAD
 
 def enrich_lookups(spark: SparkSession, source: str, postal_snapshot: str, output: str,
                    checkpoint: str) -> DataFrame:
-    """Run the enrichment until all landed files are processed, joining
-    against the postal table stored at ``postal_snapshot`` (a written table,
-    so each micro-batch reads it instead of rebuilding it)."""
+    """Run the enrichment until all landed files are processed, joining each
+    micro-batch against the postal table stored at ``postal_snapshot`` (a
+    written table, read instead of rebuilt).  Each batch's rows are written
+    under its batch id, so a replayed batch replaces its own output."""
     postal = spark.read.parquet(postal_snapshot)
-    stream = enriched(lookup_stream(spark, source), postal)
-    run_to_end(stream.writeStream.format("parquet").outputMode("append")
-               .option("path", output), checkpoint)
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(output)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        (enrich_batch(batch, postal).write.mode("overwrite")
+         .parquet(f"{output}/batch_id={batch_id}"))
+
+    stream = deduplicated(lookup_stream(spark, source))
+    run_to_end(stream.writeStream.foreachBatch(process), checkpoint)
+    columns = [c.split()[0] for c in ENRICHED_SCHEMA.split(", ")]
+    try:
+        return spark.read.schema(ENRICHED_SCHEMA).parquet(output).select(*columns)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], ENRICHED_SCHEMA)
