@@ -36,18 +36,38 @@ def delimited_lines(df: DataFrame, columns: list[str] | None = None, sep: str =
     return header.unionByName(format_lines(df, columns, sep))
 
 
+# Options under which Spark's CSV writer applies exactly the rules above.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "escapeQuotes": "true",
+    "quoteAll": "false", "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": "",
+    "lineSep": "\n", "encoding": "UTF-8",
+}
+
+
 def write_delimited(df: DataFrame, folder: str, columns: list[str] | None = None,
-                    sep: str = ";", partition_by: str | None = None) -> None:
+                    sep: str = ";", partition_by: str | None = None,
+                    single_file: bool = True) -> None:
     """Write ``df`` as ';'-separated UTF-8 text with a header, replacing the
     folder's content.
 
     Without ``partition_by`` the result is one text file in ``folder``.  With
     it, each value of that column gets its own sub-folder holding one text
     file for that value's rows; only the values present are replaced.
+    One file means one writing task per file; with ``single_file=False``
+    every task writes its own part, each starting with the header line, so
+    a table of any size is written in parallel.
     Output is committed by Spark's file commit protocol, so a failed or
     stopped run leaves no partial files and a rerun replaces the result.
     """
     columns = columns or [c for c in df.columns if c != partition_by]
+    if not single_file:
+        writer = (df.select(*columns, *([partition_by] if partition_by else []))
+                  .write.mode("overwrite").options(sep=sep, **CSV_OPTIONS))
+        if partition_by:
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+        writer.csv(folder)
+        return
     if partition_by is None:
         header = df.sparkSession.createDataFrame([(0, header_line(columns, sep))],
                                                  "_o int, line string")

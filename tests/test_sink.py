@@ -48,3 +48,22 @@ def test_partitioned_files_each_start_with_header(spark, tmp_folder):
     for lines in texts.values():
         assert lines[0] == "v"
     assert sorted(texts["release=dne%2Fa"][1:]) == ["", "1", "2"]
+
+
+def test_parallel_parts_use_the_same_format(spark, tmp_folder):
+    df = spark.createDataFrame(
+        [("a;b", 'say "x"', " outer ", "", None, "cr\rx", 3500001)] * 50
+        + [("plain", "x", "y", "z", "w", "v", None)] * 50,
+        "a string, b string, c string, d string, e string, f string, g bigint").repartition(4)
+    out = f"{tmp_folder}/parallel"
+    write_delimited(df, out, single_file=False)
+    lines = []
+    parts = glob.glob(os.path.join(out, "part-*"))
+    assert len(parts) > 1
+    for part in parts:
+        with open(part, encoding="utf-8", newline="") as fh:
+            text = fh.read().split("\n")
+        assert text[0] == "a;b;c;d;e;f;g"
+        lines += [x for x in text[1:] if x]
+    want = sorted(r.line for r in delimited_lines(df).collect() if r.line != "a;b;c;d;e;f;g")
+    assert sorted(lines) == want
