@@ -86,3 +86,28 @@ def test_extract_stream_equals_batch_job(spark, tmp_folder):
     got = extracts.extracts_to_postal_tables(spark, f"{tmp_folder}/in/landing-*",
                                              f"{tmp_folder}/out", f"{tmp_folder}/ckpt")
     assert spark_rows(got) == spark_rows(extract_postal_tables(spark, folder()))
+
+
+def test_hourly_counts_restart_without_double_counting(spark, tmp_folder):
+    looks = read_table(spark, folder(), "cep_lookups")
+    src, out, ckpt = f"{tmp_folder}/in", f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    land(looks.where(F.col("received_at") < "2026-02-10"), "received_at", f"{src}/a", 8)
+    stream_lookups.lookup_counts_hourly(spark, f"{src}/*/landing-*", out, ckpt)
+    land(looks.where(F.col("received_at") >= "2026-02-10"), "received_at", f"{src}/b", 8)
+    got = stream_lookups.lookup_counts_hourly(spark, f"{src}/*/landing-*", out, ckpt)
+    want = (batch_lookups.distinct_lookups(looks)
+            .groupBy(F.date_trunc("hour", "requested_at").alias("window_start"), "channel")
+            .agg(F.count(F.lit(1)).alias("lookups")))
+    assert spark_rows(got) == spark_rows(want)
+
+
+def test_file_arrivals_restart_without_repeats(spark, tmp_folder):
+    listed = read_table(spark, folder(), "storage_listing")
+    src, out, ckpt = f"{tmp_folder}/in", f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    cut = "2026-02-15"
+    land(listed.where(F.col("listed_at") < cut), "listed_at", f"{src}/a", 6)
+    listing.file_arrivals(spark, f"{src}/*/landing-*", out, ckpt)
+    land(listed.where(F.col("listed_at") >= cut), "listed_at", f"{src}/b", 6)
+    got = listing.file_arrivals(spark, f"{src}/*/landing-*", out, ckpt)
+    assert got.count() == got.select("path", "modification_time").distinct().count()
+    assert got.count() == listed.select("path", "modification_time").distinct().count()
