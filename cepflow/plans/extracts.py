@@ -47,12 +47,6 @@ def pick_release_files(data_files: DataFrame, group: str) -> DataFrame:
     return joined.where((F.col("kind") == KIND_STREET) | F.col("_pick").isNotNull()).drop("_pick")
 
 
-def parse_kind(data_files: DataFrame, kind: str, keep: list[str]) -> DataFrame:
-    """Kept records of every file of one kind, with the ``keep`` columns."""
-    files = data_files.where(F.col("kind") == kind)
-    return delimited.read_delimited_files(files, LAYOUTS[kind], keep=keep)
-
-
 def complete_groups(data_files: DataFrame, group: str) -> DataFrame:
     """Groups holding all three kinds of data file."""
     return (data_files.groupBy(group).agg(F.countDistinct("kind").alias("_k"))

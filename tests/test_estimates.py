@@ -50,3 +50,14 @@ def test_sample_is_a_sub_multiset_within_binomial_bounds(spark):
         kept[row[-1]] += k
     for state, n in per_state.items():
         assert abs(kept[state] - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1, state
+
+
+def test_daily_counts_use_utc_days_in_any_session_zone(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    want = spark_rows(lookups.lookups_per_state_daily(spark, folder))
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = spark_rows(lookups.lookups_per_state_daily(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
