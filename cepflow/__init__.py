@@ -13,4 +13,13 @@ Subpackages:
 * ``streaming``  -- Structured Streaming versions of the lookup and file jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run in Python on executors (ZIP expansion, Unicode
+# normalisation, stream state) are shipped with their code, so executors do
+# not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
