@@ -2,8 +2,9 @@
 
 A ZIP can only be read whole, so each archive is one task's work; the
 expander runs in ``mapInPandas`` with the standard ``zipfile`` module,
-filters member names before inflating anything, and yields one member at a
-time so memory holds at most one inflated member beside the archive.
+filters member names before inflating anything, and yields members in
+batches capped by inflated bytes, so memory stays bounded however large
+the archive's contents are.
 Unreadable archives give one row with ``error`` set instead of members, so
 failures are reported by path rather than stopping the job.
 """
@@ -22,6 +23,11 @@ NO_MATCH = "no_match"
 
 MEMBER_SCHEMA = "archive string, member string, length bigint, content binary, error string"
 
+# Output batches are flushed at this many inflated bytes or rows, whichever
+# comes first, so a task holds at most about one batch beside its archive.
+FLUSH_BYTES = 32 << 20
+FLUSH_ROWS = 1024
+
 
 def _expander(member_pattern: str | None, lowest_only: bool, names_only: bool,
               report_no_match: bool, carry: list[str]):
@@ -54,12 +60,21 @@ def _expander(member_pattern: str | None, lowest_only: bool, names_only: bool,
             yield {"archive": archive, "member": info.filename, "length": info.file_size,
                    "content": content, "error": error}
 
+    columns = [*carry, "archive", "member", "length", "content", "error"]
+
     def expand(batches):
+        buffer, held = [], 0
         for pdf in batches:
             for rec in pdf.to_dict("records"):
                 extra = {c: rec[c] for c in carry}
                 for row in rows(rec["archive"], rec["content"]):
-                    yield pd.DataFrame([{**extra, **row}])
+                    buffer.append({**extra, **row})
+                    held += len(row["content"] or b"")
+                    if held >= FLUSH_BYTES or len(buffer) >= FLUSH_ROWS:
+                        yield pd.DataFrame(buffer, columns=columns)
+                        buffer, held = [], 0
+        if buffer:
+            yield pd.DataFrame(buffer, columns=columns)
 
     return expand
 
