@@ -109,6 +109,31 @@ def _build_clean(streets, neighbourhoods, localities, keys, max_broadcast_rows,
     return joined.select(*keys, *POSTAL_COLUMNS).na.drop(how="all", subset=POSTAL_COLUMNS)
 
 
+def build_postal_table_inheriting_codes(streets: DataFrame, neighbourhoods: DataFrame,
+                                        localities: DataFrame,
+                                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+                                        ) -> DataFrame:
+    """The clean postal table where a district or village without its own
+    municipality code takes the code of its nearest ancestor that has one
+    (the original tool leaves those NULL).
+
+    The walk up the parent links is ``hierarchy.inherit_municipality_code``;
+    its result has one row per locality id, so it joins the locality tuples
+    on the id without multiplying rows."""
+    from ..operators.hierarchy import inherit_municipality_code
+    inherited = inherit_municipality_code(localities).select(
+        F.col("loc_nu").alias("COD_LOCALIDADE"), F.col("municipio_ibge").alias("_inherited"))
+    loc = (clean_localities(localities).join(inherited, "COD_LOCALIDADE", "left")
+           .withColumn("MUNICIPIO_IBGE", F.coalesce("MUNICIPIO_IBGE", "_inherited"))
+           .drop("_inherited"))
+    s = clean_streets(streets)
+    loc = bounded_broadcast(loc, max_broadcast_rows, proof=localities)
+    bai = bounded_broadcast(clean_neighbourhoods(neighbourhoods).drop("COD_LOCALIDADE_BAIRRO"),
+                            max_broadcast_rows, proof=neighbourhoods)
+    joined = s.join(loc, "COD_LOCALIDADE", "left").join(bai, "COD_BAIRRO", "left")
+    return joined.select(*POSTAL_COLUMNS).na.drop(how="all")
+
+
 def _compat_text(c: str) -> F.Column:
     """Compat text cell: NA tokens missing, missing as '0', newline rule."""
     return clean_newlines(F.coalesce(na_to_null(c), F.lit("0")))

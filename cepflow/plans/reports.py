@@ -15,7 +15,7 @@ from ..layouts import POSTAL_COLUMNS
 from ..session import scratch_folder
 from ..sources import tables
 from ..sources.sink import write_delimited
-from .postal import build_postal_table
+from .postal import POSTAL_TABLE_SQL, build_postal_table, build_postal_table_inheriting_codes
 
 
 def _srl(spark, folder):
@@ -307,3 +307,41 @@ def quarantine_cep_violations(spark: SparkSession, folder: str) -> DataFrame:
     output = scratch_folder(spark, "cep-violations")
     cep_format_violations(spark, folder).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
+
+
+def cep_ranges_per_locality(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cep_ranges_per_locality(tables.streets(spark, folder))
+
+
+CEP_RANGES_PER_LOCALITY_SQL = f"""
+SELECT {sql_parse_id('loc_nu')} AS cod_localidade, min({sql_clean_cep('cep')}) AS first_cep,
+       max({sql_clean_cep('cep')}) AS last_cep, count(DISTINCT {sql_clean_cep('cep')}) AS ceps,
+       count(DISTINCT log_nu) AS streets
+FROM street_records GROUP BY 1"""
+
+
+def postal_table_inheriting_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean postal table with inherited municipality codes."""
+    s, n, l_ = _srl(spark, folder)
+    return build_postal_table_inheriting_codes(s, n, l_)
+
+
+# The postal table with the street's locality id kept, to look up the code
+# its locality inherits.
+_POSTAL_WITH_LOCALITY_SQL = POSTAL_TABLE_SQL.replace(
+    "SELECT s.CEP, s.LOGRADOURO", "SELECT s.COD_LOCALIDADE AS COD_LOC_S, s.CEP, s.LOGRADOURO", 1)
+POSTAL_TABLE_INHERITING_CODES_SQL = f"""
+WITH RECURSIVE {_PARENTS_SQL},
+walk(start, cur, seen) AS (
+  SELECT id, id, [id] FROM p
+  UNION ALL
+  SELECT w.start, p.parent, list_append(w.seen, p.parent)
+  FROM walk w JOIN p ON p.id = w.cur
+  WHERE p.code IS NULL AND p.parent IS NOT NULL AND NOT list_contains(w.seen, p.parent)),
+found AS (SELECT w.start, p.code FROM walk w JOIN p ON p.id = w.cur WHERE p.code IS NOT NULL)
+SELECT t.CEP, t.LOGRADOURO, t.COMPLEMENTO_LOGRADOURO, t.NOME_BAIRRO, t.NOME_LOCALIDADE,
+       t.DESC_LOCALIDADE,
+       CASE WHEN t.NOME_LOCALIDADE IS NOT NULL THEN coalesce(t.MUNICIPIO_IBGE, f.code) END
+         AS MUNICIPIO_IBGE,
+       t.UF
+FROM ({_POSTAL_WITH_LOCALITY_SQL}) t LEFT JOIN found f ON f.start = t.COD_LOC_S"""

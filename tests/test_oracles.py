@@ -59,3 +59,16 @@ CASES = [
 def test_matches_check_sql(spark, scale, job, sql):
     folder = os.path.join(data_root(), scale)
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+ADDED = [
+    (reports.cep_ranges_per_locality, reports.CEP_RANGES_PER_LOCALITY_SQL),
+    (reports.postal_table_inheriting_codes, reports.POSTAL_TABLE_INHERITING_CODES_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", ADDED, ids=[c[0].__name__ for c in ADDED])
+def test_added_queries_match_check_sql(spark, scale, job, sql):
+    folder = os.path.join(data_root(), scale)
+    assert_same_rows(job(spark, folder), sql, folder)
