@@ -87,32 +87,49 @@ def fold_accents(s: pd.Series) -> pd.Series:
     return s.map(lambda v: _fold(v) if isinstance(v, str) else None)
 
 
+# Blocks whose characters are normalised one by one in the JVM: Latin-1
+# Supplement and Latin Extended-A/B, combining diacritical marks, general
+# punctuation, and the halfwidth and fullwidth forms.
+TABLE_RANGES = [(0x80, 0x24F), (0x300, 0x36F), (0x2000, 0x206F), (0xFF00, 0xFFEF)]
+
+
 class CharacterMapping:
     """A Unicode normalisation split into a JVM fast path and a Python rest.
 
-    For the Latin letters (U+0080 to U+024F) the normalisation of each
-    character is computed here, by rule, with ``unicodedata``: characters
-    that map to one character form a ``translate`` table run in the JVM;
-    text holding any other non-ASCII character (outside that range, or
-    mapping to several characters) takes the exact pandas UDF.  ASCII text is
-    unchanged by both normalisations.
+    For the characters of ``TABLE_RANGES`` the normalisation of each one is
+    computed here, by rule, with ``unicodedata``.  Characters that map to one
+    character (or, with ``deletes``, to nothing) form a ``translate`` table
+    run in the JVM.  A character is left to Python when it maps to several
+    characters, or when it or its image is a combining mark and
+    ``per_character`` is false (NFKC composes a mark with the character
+    before it, so it cannot be applied one character at a time).  Text
+    holding any such character, or any character outside the ranges, takes
+    the exact pandas UDF.  ASCII is unchanged by both normalisations.
     """
 
-    def __init__(self, normalise, udf):
-        src, dst, multi = [], [], []
-        for code in range(0x80, 0x250):
-            ch = chr(code)
-            out = normalise(ch)
-            if out == ch:
-                continue
-            if len(out) == 1:
-                src.append(ch)
-                dst.append(out)
-            else:
-                multi.append(ch)
-        self.source, self.target = "".join(src), "".join(dst)
-        slow = "".join(f"\\x{{{ord(ch):X}}}" for ch in multi)
-        self.slow_pattern = "[^\\x00-\\x{24F}]" + (f"|[{slow}]" if slow else "")
+    def __init__(self, normalise, udf, per_character: bool, deletes: bool):
+        src, dst, gone, slow = [], [], [], []
+        for lo, hi in TABLE_RANGES:
+            for code in range(lo, hi + 1):
+                ch = chr(code)
+                out = normalise(ch)
+                marks = unicodedata.combining(ch) or any(unicodedata.combining(o) for o in out)
+                if marks and not per_character:
+                    slow.append(ch)
+                elif out == ch:
+                    continue
+                elif len(out) == 1:
+                    src.append(ch)
+                    dst.append(out)
+                elif out == "" and deletes:
+                    gone.append(ch)
+                else:
+                    slow.append(ch)
+        # translate() deletes the characters of ``source`` beyond ``target``.
+        self.source, self.target = "".join(src + gone), "".join(dst)
+        ranges = "".join(f"\\x{{{lo:X}}}-\\x{{{hi:X}}}" for lo, hi in TABLE_RANGES)
+        listed = "".join(f"\\x{{{ord(ch):X}}}" for ch in slow)
+        self.slow_pattern = f"[^\\x00-\\x7F{ranges}]" + (f"|[{listed}]" if listed else "")
         self.udf = udf
 
     def fast(self, c: Column) -> Column:
@@ -133,8 +150,9 @@ class CharacterMapping:
         return fast.unionByName(slow)
 
 
-ACCENT_FOLD = CharacterMapping(_fold, fold_accents)
-NFKC = CharacterMapping(lambda ch: unicodedata.normalize("NFKC", ch), nfkc)
+ACCENT_FOLD = CharacterMapping(_fold, fold_accents, per_character=True, deletes=True)
+NFKC = CharacterMapping(lambda ch: unicodedata.normalize("NFKC", ch), nfkc,
+                        per_character=False, deletes=False)
 
 
 def search_key(label: str | Column, folded: bool = False) -> Column:

@@ -105,3 +105,34 @@ def test_character_mapping_paths_agree(spark):
     plain = spark.createDataFrame([("Praça",), ("Rua",)], "v string")
     assert "EvalPython" not in ACCENT_FOLD.apply(plain, "v", "f")._jdf.queryExecution() \
         .executedPlan().toString()
+
+
+def test_character_mapping_matches_unicodedata_on_random_text(spark):
+    import unicodedata
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from cepflow.functions import ACCENT_FOLD, NFKC
+    # Random text around the table's blocks, plus ASCII and a few others.
+    alphabet = st.one_of(st.characters(min_codepoint=0x20, max_codepoint=0x7E),
+                         st.characters(min_codepoint=0x80, max_codepoint=0x36F),
+                         st.characters(min_codepoint=0x2000, max_codepoint=0x206F),
+                         st.characters(min_codepoint=0xFF00, max_codepoint=0xFFEF),
+                         st.sampled_from(["　", "가", "େ", "ା"]))
+    samples = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.text(alphabet=alphabet, max_size=12))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(samples)], "i int, v string")
+    folded = {r.i: r.f for r in ACCENT_FOLD.apply(df, "v", "f").collect()}
+    nfkc = {r.i: r.f for r in NFKC.apply(df, "v", "f").collect()}
+    for i, text in enumerate(samples):
+        want = "".join(ch for ch in unicodedata.normalize("NFKD", text)
+                       if not unicodedata.combining(ch))
+        assert folded[i] == want, repr(text)
+        assert nfkc[i] == unicodedata.normalize("NFKC", text), repr(text)
