@@ -93,6 +93,19 @@ def fold_accents(s: pd.Series) -> pd.Series:
 TABLE_RANGES = [(0x80, 0x24F), (0x300, 0x36F), (0x2000, 0x206F), (0xFF00, 0xFFEF)]
 
 
+def _runs(codes) -> list[tuple[int, int]]:
+    """Sorted code points merged into inclusive (first, last) runs; a regex
+    class of a few ranges is much faster in Java than one of many single
+    characters."""
+    out: list[list[int]] = []
+    for code in sorted(codes):
+        if out and code == out[-1][1] + 1:
+            out[-1][1] = code
+        else:
+            out.append([code, code])
+    return [(lo, hi) for lo, hi in out]
+
+
 class CharacterMapping:
     """A Unicode normalisation split into a JVM fast path and a Python rest.
 
@@ -128,7 +141,7 @@ class CharacterMapping:
         # translate() deletes the characters of ``source`` beyond ``target``.
         self.source, self.target = "".join(src + gone), "".join(dst)
         ranges = "".join(f"\\x{{{lo:X}}}-\\x{{{hi:X}}}" for lo, hi in TABLE_RANGES)
-        listed = "".join(f"\\x{{{ord(ch):X}}}" for ch in slow)
+        listed = "".join(f"\\x{{{lo:X}}}-\\x{{{hi:X}}}" for lo, hi in _runs(map(ord, slow)))
         self.slow_pattern = f"[^\\x00-\\x7F{ranges}]" + (f"|[{listed}]" if listed else "")
         self.udf = udf
 
