@@ -72,6 +72,7 @@ def test_archive_rows_both_modes(spark):
 def test_archive_inventory_statuses(spark):
     from fixtures import zip_bytes
     good = release_archive()
+    # Deliberately broken archives, made up for the test.
     truncated = good[: len(good) // 2]
     no_package = zip_bytes({"LEIAME.TXT": b"x", "Pacote_1.zip": zip_bytes({"a": b"b"})})
     missing = zip_bytes({"eDNE_Basico_0001.zip": zip_bytes({

@@ -1,4 +1,6 @@
-"""The '@'-delimited reader on hand-made records, including odd ones."""
+"""The '@'-delimited reader on hand-made records, including odd ones.
+
+All records here are made up for the test, malformed ones on purpose."""
 
 import datetime as dt
 
