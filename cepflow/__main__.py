@@ -1,8 +1,8 @@
 """Command line: run the main jobs on the active (or a new) Spark session.
 
     python -m cepflow postal-table  --tables DIR --output DIR [--mode compat] [--parts]
-    python -m cepflow archives      --archives DIR --output DIR [--mode compat]
-    python -m cepflow extracts      --tables DIR --output DIR
+    python -m cepflow archives      --archives DIR --output DIR [--mode compat] [--parts]
+    python -m cepflow extracts      --tables DIR --output DIR [--parts]
 
 ``postal-table`` reads the three record tables (Parquet) in ``--tables``;
 ``archives`` reads the release ZIPs stored under ``--archives``; ``extracts``
@@ -41,9 +41,11 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--archives", required=True)
     a.add_argument("--output", required=True)
     a.add_argument("--mode", choices=["clean", "compat"], default="clean")
+    a.add_argument("--parts", action="store_true", help="write parts in parallel")
     e = sub.add_parser("extracts", help="stored extract files to one table per extract")
     e.add_argument("--tables", required=True)
     e.add_argument("--output", required=True)
+    e.add_argument("--parts", action="store_true", help="write parts in parallel")
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -57,12 +59,13 @@ def main(argv: list[str] | None = None) -> int:
         stored = storage.stored_files(spark, args.archives, glob="*.zip")
         parsed = archives.archive_data_files(stored)
         extracts.write_release_postal_table(parsed, "archive", args.output, mode=args.mode,
-                                            sized=False)
+                                            sized=False, single_file=not args.parts)
         problems = archives.archive_inventory_from(stored).where("status <> 'ok'")
         for row in problems.collect():
             print(f"skipped {row.archive}: {row.status}", file=sys.stderr)
         return 0
-    run = extracts.write_extract_postal_tables(spark, args.tables, args.output)
+    run = extracts.write_extract_postal_tables(spark, args.tables, args.output,
+                                               single_file=not args.parts)
     for row in run.problems.collect():
         print(f"skipped {row.extract}: incomplete", file=sys.stderr)
     return 0

@@ -126,13 +126,14 @@ def archive_postal_tables_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_archive_postal_tables(spark: SparkSession, folder: str, output: str,
-                                mode: str = CLEAN) -> ReleaseRun:
+                                mode: str = CLEAN, single_file: bool = True) -> ReleaseRun:
     """Build and write the postal table of every good archive under
     ``output`` (Parquet and one ';'-separated text per archive), and list
     the skipped archives with what is wrong with them."""
     stored = tables.read_table(spark, folder, "postal_archives")
     tables_dir, texts_dir = write_release_postal_table(archive_data_files(stored), "archive",
-                                                       output, mode=mode, sized=False)
+                                                       output, mode=mode, sized=False,
+                                                       single_file=single_file)
     problems = archive_inventory_from(stored).where(F.col("status") != "ok")
     return ReleaseRun(tables_dir, texts_dir, problems)
 

@@ -105,7 +105,7 @@ def release_postal_table(data_files: DataFrame, group: str, mode: str = CLEAN,
 
 def write_release_postal_table(data_files: DataFrame, group: str, output: str,
                                mode: str = CLEAN, bad_codes: str = "null",
-                               sized: bool = True) -> tuple[str, str]:
+                               sized: bool = True, single_file: bool = True) -> tuple[str, str]:
     """Build and write per-group tables, reading every file once: the spread
     records are persisted (memory, spilling to disk; recomputed from their
     lineage if an executor is lost) for the three kinds, then released."""
@@ -113,7 +113,7 @@ def write_release_postal_table(data_files: DataFrame, group: str, output: str,
     parsed = parsed.persist()
     try:
         return write_release_tables(postal_from_records(parsed, group, decided, mode, bad_codes),
-                                    group, output)
+                                    group, output, single_file)
     finally:
         parsed.unpersist()
 
@@ -198,16 +198,19 @@ class ReleaseRun:
     problems: DataFrame
 
 
-def write_release_tables(built: DataFrame, key: str, output: str) -> tuple[str, str]:
+def write_release_tables(built: DataFrame, key: str, output: str,
+                         single_file: bool = True) -> tuple[str, str]:
     """Write per-release postal tables under ``output``: exact Parquet in
-    ``tables`` and one ';'-separated text per release in ``texts``.  Both
+    ``tables`` and ';'-separated text per release in ``texts`` (one file per
+    release, or parts written in parallel with ``single_file=False``).  Both
     replace only the releases present; Spark's commit protocol leaves no
     partial files behind a stopped run, so a rerun gives the same output."""
     tables_dir, texts_dir = f"{output}/tables", f"{output}/texts"
     (built.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(key).parquet(tables_dir))
     written = read_release_tables(built.sparkSession, tables_dir, key)
-    write_delimited(written, texts_dir, columns=POSTAL_COLUMNS, partition_by=key)
+    write_delimited(written, texts_dir, columns=POSTAL_COLUMNS, partition_by=key,
+                    single_file=single_file)
     return tables_dir, texts_dir
 
 
@@ -218,12 +221,13 @@ def read_release_tables(spark: SparkSession, tables_dir: str, key: str) -> DataF
     return written.select(F.col(key).cast("string").alias(key), *POSTAL_COLUMNS)
 
 
-def write_extract_postal_tables(spark: SparkSession, folder: str, output: str) -> ReleaseRun:
+def write_extract_postal_tables(spark: SparkSession, folder: str, output: str,
+                                single_file: bool = True) -> ReleaseRun:
     """Build and write the postal table of every complete extract, and list
     the extracts lacking a locality, neighbourhood or street file."""
     files = tables.read_table(spark, folder, "extract_files")
     tables_dir, texts_dir = write_release_postal_table(extract_data_files(files), "extract",
-                                                       output)
+                                                       output, single_file=single_file)
     problems = extract_inventory_from(files).where(~F.col("complete"))
     return ReleaseRun(tables_dir, texts_dir, problems)
 
