@@ -1,5 +1,4 @@
-"""Reading headerless '@'-delimited ISO-8859-1 extract files, and writing the
-';'-separated output text.
+"""Reading headerless '@'-delimited ISO-8859-1 extract files.
 
 Spark's CSV source cannot express the extracts' dialect: records end in CR
 while LF may appear inside fields, and a record with too many fields must be
@@ -14,8 +13,9 @@ fields tokenised with built-in expressions instead, all JVM-side:
 * the field count decides whether a record is kept (at most the layout's
   width, padded with NULL) or quarantined.
 
-Parsing is per record, so after the explode Spark spreads the records of
-large files over as many tasks as the input files allow.
+Tokenising is per record and runs after the records are hash-spread over
+tasks, so one very large file does not leave a single task parsing it.
+(The ';'-separated writer is ``sources.sink``.)
 """
 
 from __future__ import annotations
