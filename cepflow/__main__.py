@@ -30,6 +30,7 @@ def _session() -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments and run one job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="python -m cepflow", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
     p = sub.add_parser("postal-table", help="record tables to one ';'-separated postal table")

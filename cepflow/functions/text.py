@@ -29,6 +29,7 @@ WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -67,6 +68,7 @@ def na_to_null(c: str | Column, tokens: list[str] = NA_TOKENS) -> Column:
 
 
 def is_blank(c: str | Column) -> Column:
+    """True when the text is empty after removing outer white space."""
     return strip_white_space(c) == ""
 
 

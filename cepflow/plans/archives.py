@@ -30,6 +30,7 @@ def archive_members(archives: DataFrame) -> DataFrame:
 
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:
+    """Archives that cannot be read as ZIP, by path."""
     return zips.failures(zips.expand_archives(archives, names_only=True)).select("archive", "error")
 
 
@@ -105,22 +106,27 @@ def archive_postal_tables_from(archives: DataFrame, mode: str = CLEAN,
 
 
 def expand_stored_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member of every stored archive, with its bytes."""
     return archive_members(tables.read_table(spark, folder, "postal_archives"))
 
 
 def expand_stored_nested_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The wanted data files of each archive's package."""
     return nested_data_files(tables.read_table(spark, folder, "postal_archives"))
 
 
 def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation of every stored archive: package, files by kind, status."""
     return archive_inventory_from(tables.read_table(spark, folder, "postal_archives"))
 
 
 def archive_postal_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean postal table of every good archive (not written)."""
     return archive_postal_tables_from(tables.read_table(spark, folder, "postal_archives"))
 
 
 def archive_postal_tables_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive postal tables with the original tool's values."""
     return archive_postal_tables_from(tables.read_table(spark, folder, "postal_archives"),
                                       mode="compat")
 

@@ -268,6 +268,7 @@ def ingest_counts_from(files: DataFrame) -> DataFrame:
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per data file of the stored extracts: records kept and dropped."""
     return ingest_counts_from(tables.read_table(spark, folder, "extract_files"))
 
 

@@ -29,6 +29,7 @@ GROUP BY path"""
 
 
 def select_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct listed paths matching the data-file pattern."""
     return storage.select_data_files(_listing(spark, folder))
 
 
@@ -38,6 +39,7 @@ SELECT DISTINCT path FROM storage_listing WHERE regexp_matches(path, '^(?:{_PATT
 
 
 def route_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected data files with the table each feeds."""
     return storage.route_files(_listing(spark, folder))
 
 
@@ -50,6 +52,7 @@ FROM ({SELECT_FILES_SQL}) s"""
 
 
 def first_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The file each extract folder uses per kind: the lowest path."""
     return storage.first_file_per_folder(storage.route_files(_listing(spark, folder)))
 
 
@@ -59,6 +62,7 @@ FROM ({ROUTE_FILES_SQL}) r GROUP BY 1, 2"""
 
 
 def latest_complete_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region, the newest extract folder holding all three kinds."""
     return storage.latest_complete_extract(_listing(spark, folder))
 
 

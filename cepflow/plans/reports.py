@@ -39,6 +39,7 @@ def postal_table_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streets_per_locality(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct streets and distinct postal codes per locality id."""
     return reports.streets_per_locality(tables.streets(spark, folder))
 
 
@@ -49,6 +50,7 @@ FROM street_records GROUP BY 1"""
 
 
 def streets_per_state_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct streets per state and normalised street type."""
     return reports.streets_per_state_type(tables.streets(spark, folder))
 
 
@@ -58,6 +60,7 @@ FROM street_records GROUP BY 1, 2"""
 
 
 def top_localities_by_streets(spark: SparkSession, folder: str) -> DataFrame:
+    """The five localities with most streets in each state, ranked."""
     return reports.top_localities_by_streets(tables.streets(spark, folder))
 
 
@@ -71,6 +74,7 @@ SELECT ufe_sg, rank, cod_localidade, streets FROM r WHERE rank <= 5"""
 
 
 def locality_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct localities per state and decoded type."""
     return reports.locality_type_summary(tables.localities(spark, folder))
 
 
@@ -81,6 +85,7 @@ FROM locality_records GROUP BY 1, 2"""
 
 
 def streets_per_municipality(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct streets per municipality code, through their locality."""
     return reports.streets_per_municipality(tables.streets(spark, folder),
                                             tables.localities(spark, folder))
 
@@ -94,6 +99,7 @@ GROUP BY 1"""
 
 
 def street_name_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Accent- and case-insensitive street-name index per locality."""
     return reports.street_name_index(tables.streets(spark, folder))
 
 
@@ -107,6 +113,7 @@ WHERE search_key IS NOT NULL GROUP BY 1, 2"""
 
 
 def approx_distinct_ceps_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct postal codes per state (HyperLogLog++)."""
     return reports.approx_distinct_ceps_per_state(tables.streets(spark, folder))
 
 
@@ -122,6 +129,7 @@ def sample_postal_rows_per_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def locality_wide_ceps(spark: SparkSession, folder: str) -> DataFrame:
+    """Localities with a locality-wide code, flagged when streets name them."""
     return reports.locality_wide_ceps(tables.streets(spark, folder),
                                       tables.localities(spark, folder))
 
@@ -138,6 +146,7 @@ WHERE l.cod_localidade IS NOT NULL AND l.cep IS NOT NULL"""
 
 
 def resolve_locality_root(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level ancestor and depth of every locality id."""
     return hierarchy.resolve_locality_root(tables.localities(spark, folder))
 
 
@@ -165,6 +174,7 @@ FROM p LEFT JOIN ends e ON e.start = p.id"""
 
 
 def inherit_municipality_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipality code of every locality id, inherited up its parents."""
     return hierarchy.inherit_municipality_code(tables.localities(spark, folder))
 
 
@@ -185,6 +195,7 @@ FROM p LEFT JOIN found f ON f.start = p.id"""
 
 
 def orphan_street_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Streets whose locality or neighbourhood id matches nothing."""
     s, n, l_ = _srl(spark, folder)
     return quality.orphan_street_keys(s, n, l_)
 
@@ -203,6 +214,7 @@ SELECT * FROM f WHERE missing_locality OR missing_neighbourhood"""
 
 
 def dimension_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Locality and neighbourhood ids carrying more than one name."""
     _, n, l_ = _srl(spark, folder)
     return quality.dimension_key_conflicts(n, l_)
 
@@ -220,6 +232,7 @@ WHERE len(names) > 1"""
 
 
 def cep_format_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Street lines whose postal code is present but malformed."""
     return quality.cep_format_violations(tables.streets(spark, folder))
 
 
@@ -229,6 +242,7 @@ WHERE cep IS NOT NULL AND (NOT regexp_full_match(cep, '[0-9]{8}') OR cep = '0000
 
 
 def neighbourhood_locality_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Streets whose first neighbourhood lies in another locality."""
     s, n, _ = _srl(spark, folder)
     return quality.neighbourhood_locality_mismatch(s, n)
 
@@ -243,6 +257,7 @@ WHERE s.sl IS NOT NULL AND b.bl IS NOT NULL AND s.sl <> b.bl"""
 
 
 def shard_state_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Street lines whose state differs from their shard file's state."""
     return quality.shard_state_mismatch(tables.streets(spark, folder))
 
 
@@ -252,6 +267,7 @@ WHERE source_file IS DISTINCT FROM 'LOG_LOGRADOURO_' || ufe_sg || '.TXT'"""
 
 
 def duplicate_cep_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Postal codes shared by more than one street, with the streets."""
     return quality.duplicate_cep_report(tables.streets(spark, folder))
 
 
@@ -262,6 +278,7 @@ WHERE cep IS NOT NULL GROUP BY cep HAVING count(*) > 1"""
 
 
 def repeated_street_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Street ids delivered in more than one row."""
     return quality.repeated_street_rows(tables.streets(spark, folder))
 
 
@@ -270,6 +287,7 @@ SELECT log_nu, count(*) AS copies FROM street_records GROUP BY 1 HAVING count(*)
 
 
 def street_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard file: lines, distinct streets and counts of each defect."""
     return quality.street_quality_summary(tables.streets(spark, folder))
 
 
@@ -310,6 +328,7 @@ def quarantine_cep_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cep_ranges_per_locality(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest and highest postal code, codes and streets per locality."""
     return reports.cep_ranges_per_locality(tables.streets(spark, folder))
 
 

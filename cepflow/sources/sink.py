@@ -26,6 +26,7 @@ def format_lines(df: DataFrame, columns: list[str] | None = None, sep: str = ";"
 
 
 def header_line(columns: list[str], sep: str = ";") -> str:
+    """The header: column names joined by the separator."""
     return sep.join(columns)
 
 

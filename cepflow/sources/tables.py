@@ -16,12 +16,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def streets(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored street records."""
     return read_table(spark, folder, "street_records")
 
 
 def localities(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored locality records."""
     return read_table(spark, folder, "locality_records")
 
 
 def neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored neighbourhood records."""
     return read_table(spark, folder, "neighbourhood_records")

@@ -24,6 +24,7 @@ EXTRACT_FILE_SCHEMA = "path string, modification_time timestamp, length bigint,
 
 
 def extract_file_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+    """Extract files read as a stream from Parquet files landing in ``source``."""
     return (spark.readStream.schema(EXTRACT_FILE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
 

@@ -24,6 +24,7 @@ ARRIVAL_SCHEMA = ("path string, modification_time timestamp, length bigint, "
 
 
 def listing_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+    """Storage listings read as a stream from Parquet files landing in ``source``."""
     return (spark.readStream.schema(LISTING_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
 
