@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import clean_newlines, fold_accents, strip_white_space
+from ..functions import ACCENT_FOLD, clean_newlines, strip_white_space
 from ..sources import tables
 from .joins import bounded_broadcast
 
@@ -27,16 +27,18 @@ HASH_BUCKETS = 1 << 16
 
 
 def _typed(streets: DataFrame) -> DataFrame:
-    """Distinct street lines with the normalised type key and folded name."""
+    """Distinct street lines with the normalised type key and the model's
+    terms (folded name words and the short name's leading token)."""
     t = strip_white_space("tlo_tx")
-    name = F.lower(fold_accents(clean_newlines(F.coalesce(F.col("log_no"), F.lit("")))))
-    words = F.filter(F.split(name, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    base = (streets.select("log_nu", "log_no", "log_no_abrev", "tlo_tx").distinct()
+            .withColumn("_name", clean_newlines(F.coalesce(F.col("log_no"), F.lit("")))))
+    folded = ACCENT_FOLD.apply(base, "_name", "_folded")
+    words = F.filter(F.split(F.lower("_folded"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     short = F.lower(F.regexp_extract(F.coalesce(F.col("log_no_abrev"), F.lit("")),
                                      r"^\s*(\S+)\s", 1))
     terms = F.when(short != "", F.concat(words, F.array(F.concat(F.lit("short:"), short))))
-    return (streets.select("log_nu", "log_no", "log_no_abrev", "tlo_tx").distinct()
-            .withColumn("type_key", F.when(t != "", F.upper(t)))
-            .withColumn("words", F.coalesce(terms, words)))
+    return (folded.withColumn("type_key", F.when(t != "", F.upper(t)))
+            .withColumn("words", F.coalesce(terms, words)).drop("_name", "_folded"))
 
 
 def type_display_names(streets: DataFrame) -> DataFrame:
@@ -85,3 +87,33 @@ def infer_street_types(streets: DataFrame) -> DataFrame:
 def infer_street_type_job(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted types of the stored street lines that lack one."""
     return infer_street_types(tables.streets(spark, folder))
+
+
+def street_type_accuracy(streets: DataFrame, holdout: float = 0.2, seed: int = 7) -> DataFrame:
+    """Held-out quality of the street-type model per state.
+
+    The typed street lines are split at random (``holdout`` for testing,
+    with a fixed seed); the model is fitted on the rest.  Per state: test
+    lines, the model's accuracy on them, and the accuracy of always guessing
+    the state's most common type in the training lines, the baseline the
+    model must beat."""
+    typed = _typed(streets)
+    states = streets.select("log_nu", "ufe_sg").distinct()
+    labelled = typed.where(F.col("type_key").isNotNull()).join(states, "log_nu")
+    train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
+    model = fit_street_type_model(train)
+    common = (train.groupBy("ufe_sg", "type_key").count()
+              .withColumn("_r", F.row_number().over(
+                  Window.partitionBy("ufe_sg").orderBy(F.desc("count"), F.asc("type_key"))))
+              .where("_r = 1").select("ufe_sg", F.col("type_key").alias("common_key")))
+    scored = predict_types(model, test).join(common, "ufe_sg", "left")
+    hit = (F.col("predicted_key") == F.col("type_key")).cast("double")
+    base = F.coalesce((F.col("common_key") == F.col("type_key")).cast("double"), F.lit(0.0))
+    return scored.groupBy("ufe_sg").agg(F.count(F.lit(1)).alias("lines"),
+                                        F.avg(hit).alias("accuracy"),
+                                        F.avg(base).alias("baseline"))
+
+
+def street_type_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the street-type model per state of the stored lines."""
+    return street_type_accuracy(tables.streets(spark, folder))

@@ -20,3 +20,13 @@ def test_held_out_accuracy_beats_majority(spark):
     majority = (test.groupBy("type_key").count().orderBy(F.desc("count")).first()["count"]
                 / test.count())
     assert accuracy > majority
+
+
+def test_accuracy_report_per_state(spark):
+    from cepflow.operators.street_type import street_type_accuracy
+    report = street_type_accuracy(streets(spark, os.path.join(data_root(), "sf0.1"))).collect()
+    assert len(report) > 20
+    total = sum(r.lines for r in report)
+    model = sum(r.accuracy * r.lines for r in report) / total
+    baseline = sum(r.baseline * r.lines for r in report) / total
+    assert 0 <= baseline < model <= 1
