@@ -175,5 +175,6 @@ def search_key(label: str | Column, folded: bool = False) -> Column:
     collapsed to one space, trimmed; '' becomes NULL.  With ``folded`` the
     input is already accent-folded (see ``ACCENT_FOLD.apply``)."""
     folded = F.upper(col(label) if folded else fold_accents(col(label)))
-    squeezed = strip_white_space(F.regexp_replace(folded, f"[{WHITE_SPACE}]+", " "))
+    # \p{IsWhite_Space} is Java's name for exactly the WHITE_SPACE set.
+    squeezed = strip_white_space(F.regexp_replace(folded, r"\p{IsWhite_Space}+", " "))
     return F.when(squeezed != "", squeezed)

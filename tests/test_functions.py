@@ -136,3 +136,12 @@ def test_character_mapping_matches_unicodedata_on_random_text(spark):
                        if not unicodedata.combining(ch))
         assert folded[i] == want, repr(text)
         assert nfkc[i] == unicodedata.normalize("NFKC", text), repr(text)
+
+
+def test_white_space_set_matches_the_java_property(spark):
+    from pyspark.sql import functions as F
+
+    from cepflow.functions.text import WHITE_SPACE_CHARS
+    chars = spark.createDataFrame([(c, chr(c)) for c in range(0xD800)], "code int, ch string")
+    flagged = {r.code for r in chars.where(F.col("ch").rlike(r"^\p{IsWhite_Space}$")).collect()}
+    assert flagged == {ord(c) for c in WHITE_SPACE_CHARS}
