@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_folder
 from ..sources.tables import read_table
-from . import mixing, shards, tokens
+from . import mixing, phrases, shards, simhash, tokens
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +30,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources takes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    groups = simhash.near_duplicates(read_table(spark, folder, "documents"), words=3, distance=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                         "component_id")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and how many words of them."""
+    found = phrases.benchmark_hits(read_table(spark, folder, "documents"),
+                                   read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
