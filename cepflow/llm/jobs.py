@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_folder
 from ..sources.tables import read_table
-from . import mixing, phrases, shards, simhash, tokens
+from . import mixing, phrases, shards, simhash, tokens, vectors, warc
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +46,17 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC files, and what the archives then hold."""
+    archive = scratch_folder(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), archive)
+    held = warc.read_archives(spark, archive)
+    return held.select(F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
+                       F.col("refers_to").cast("long"))
