@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import scratch_folder
 
@@ -120,3 +121,17 @@ def text_pieces(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]
         hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + _PIECE, "right")) - 1)
         yield lo, hi
         lo = hi
+
+
+def labelled_ids(labels: DataFrame, column: str, most: int) -> DataFrame:
+    """(doc_id, label) of at most ``most`` labelled documents, picked by a hash of
+    their id.  Contradicting labels of one id count as the smallest."""
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col(column).isNotNull())
+             .groupBy("doc_id").agg(F.min(column).cast("int").alias("label")))
+    return stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "labelled-ids")
+
+
+def held_out(fold: int = 2, folds: int = 4) -> Column:
+    """Whether ``doc_id`` belongs to the fold kept for testing."""
+    text = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    return F.crc32(text.cast("binary")) % folds == fold

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_folder
 from ..sources.tables import read_table
-from . import mixing, phrases, shards, simhash, tokens, vectors, warc
+from . import mixing, phrases, quality, shards, simhash, tokens, toxicity, vectors, warc
+from .common import held_out
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +61,23 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     held = warc.read_archives(spark, archive)
     return held.select(F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
                        F.col("refers_to").cast("long"))
+
+
+#: From this score on, a document counts as good, or as toxic.
+GOOD, TOXIC = 0.7, 0.3
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is never learned from."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.train(docs, read_table(spark, folder, "labels").where(~held_out()))
+    return (quality.score_quality(docs, model)
+            .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is never learned from."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out()))
+    return (toxicity.score_toxicity(docs, model)
+            .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")))
