@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_folder
 from ..sources.tables import read_table
-from . import mixing, phrases, quality, shards, simhash, tokens, toxicity, vectors, warc
+from . import mixing, passages, phrases, quality, shards, simhash, tokens, toxicity, vectors, warc
 from .common import held_out
 
 
@@ -81,3 +81,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out()))
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 13 words or more that
+    an earlier document has."""
+    left = passages.remove_repeats(read_table(spark, folder, "documents"), length=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
