@@ -39,7 +39,7 @@ def edit_slot_map(loads: DataFrame, shards: int, previous: DataFrame | None = No
     """The next version of the slot map: (version, virtual_slot, shard, bytes, rows).
 
     A slot of ``previous`` keeps its shard while that shard exists and its
-    slots, taken largest first, stay within the mean; every other slot, largest
+    slots, taken smallest first, stay within the mean; every other slot, largest
     first, goes to the shard with the fewest bytes so far.  All work here is on
     ``SLOTS`` rows, whatever the size of the data.
     """
@@ -48,7 +48,7 @@ def edit_slot_map(loads: DataFrame, shards: int, previous: DataFrame | None = No
     else:
         known = loads.join(previous.select("virtual_slot", F.col("shard").alias("old"), "version"),
                            "virtual_slot")
-    order = Window.partitionBy("old").orderBy(F.desc("bytes"), "virtual_slot")
+    order = Window.partitionBy("old").orderBy("bytes", "virtual_slot")
     mean = F.sum("bytes").over(Window.partitionBy("version")) / F.lit(shards)
     known = known.withColumn("mean", mean).withColumn("before", F.sum("bytes").over(order))
     stays = F.coalesce((F.col("old") < shards) & (F.col("before") <= F.col("mean")), F.lit(False))
