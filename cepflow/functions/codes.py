@@ -58,7 +58,7 @@ def with_typed_cep(df: DataFrame, source_col: str, out_col: str = "cep") -> Data
 def is_eight_digit_cep(c: str | Column) -> Column:
     """Exactly eight ASCII digits and not all zeros (no trimming)."""
     c = col(c)
-    return c.rlike(r"^[0-9]{8}$") & (c != "00000000")
+    return c.rlike(r"^[0-9]{8}\z") & (c != "00000000")
 
 
 def decode_locality_type(c: str | Column) -> Column:
@@ -89,14 +89,15 @@ def null_positive_infinity(c: str | Column) -> Column:
 def strict_integer(c: str | Column, what: str = "value") -> Column:
     """Optionally signed ASCII digits (outer white space allowed) as bigint.
 
-    Any other non-NULL text stops the query with an error naming the value.
+    Any other non-NULL text, and a number too large for bigint, stops the
+    query with an error naming the value.
     """
     c = col(c)
     t = strip_white_space(c)
-    good = t.rlike(r"^[+-]?[0-9]+$")
+    number = F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("long"))
     bad = F.raise_error(F.concat(F.lit(f"not an integer {what}: '"), c, F.lit("'")))
     return (F.when(c.isNull(), F.lit(None).cast("long"))
-            .when(good, t.try_cast("long"))
+            .when(number.isNotNull(), number)
             .otherwise(bad.cast("long")))
 
 

@@ -95,6 +95,10 @@ def fold_accents(s: pd.Series) -> pd.Series:
 TABLE_RANGES = [(0x80, 0x24F), (0x300, 0x36F), (0x2000, 0x206F), (0xFF00, 0xFFEF)]
 
 
+# Hangul letters that NFKC joins to syllables.
+CONJOINING = set(map(chr, range(0x1100, 0x1200)))
+
+
 def _runs(codes) -> list[tuple[int, int]]:
     """Sorted code points merged into inclusive (first, last) runs; a regex
     class of a few ranges is much faster in Java than one of many single
@@ -115,7 +119,7 @@ class CharacterMapping:
     computed here, by rule, with ``unicodedata``.  Characters that map to one
     character (or, with ``deletes``, to nothing) form a ``translate`` table
     run in the JVM.  A character is left to Python when it maps to several
-    characters, or when it or its image is a combining mark and
+    characters, or when it or its image is a combining mark or Hangul letter and
     ``per_character`` is false (NFKC composes a mark with the character
     before it, so it cannot be applied one character at a time).  Text
     holding any such character, or any character outside the ranges, takes
@@ -128,7 +132,8 @@ class CharacterMapping:
             for code in range(lo, hi + 1):
                 ch = chr(code)
                 out = normalise(ch)
-                marks = unicodedata.combining(ch) or any(unicodedata.combining(o) for o in out)
+                marks = unicodedata.combining(ch) or any(
+                    unicodedata.combining(o) or o in CONJOINING for o in out)
                 if marks and not per_character:
                     slow.append(ch)
                 elif out == ch:

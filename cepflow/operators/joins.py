@@ -1,7 +1,7 @@
 """Dimension joins from the street table, with a size-checked broadcast.
 
 A dimension is broadcast only after counting that it holds at most
-``max_broadcast_rows`` rows (the count stops at the bound, so it is cheap).
+``max_broadcast_rows`` rows; a count sends one number per task.
 Beyond the bound the join is left to Spark's planner: a shuffle join on the
 key, which adaptive execution splits when one key is hot.
 """
@@ -18,8 +18,8 @@ DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -28,8 +28,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 
     ``proof`` is a DataFrame with at least as many rows as ``df`` that is
     cheaper to count, such as the raw table ``df`` was cleaned and
-    de-duplicated from (a limit over a Parquet scan reads only the first
-    rows)."""
+    de-duplicated from (Parquet counts rows from file metadata)."""
     return F.broadcast(df) if has_at_most(proof if proof is not None else df, max_rows) else df
 
 

@@ -203,22 +203,22 @@ def write_release_tables(built: DataFrame, key: str, output: str,
     """Write per-release postal tables under ``output``: exact Parquet in
     ``tables`` and ';'-separated text per release in ``texts`` (one file per
     release, or parts written in parallel with ``single_file=False``).  Both
-    replace only the releases present; Spark's commit protocol leaves no
-    partial files behind a stopped run, so a rerun gives the same output."""
+    replace all earlier output, so a release that no longer yields rows is
+    gone; Spark's commit protocol leaves no partial files behind a stopped run."""
     tables_dir, texts_dir = f"{output}/tables", f"{output}/texts"
-    (built.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (built.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(key).parquet(tables_dir))
     written = read_release_tables(built.sparkSession, tables_dir, key)
     write_delimited(written, texts_dir, columns=POSTAL_COLUMNS, partition_by=key,
-                    single_file=single_file)
+                    single_file=single_file, keep_others=False)
     return tables_dir, texts_dir
 
 
 def read_release_tables(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
     """Per-release tables written by ``write_release_tables``."""
-    written = (spark.read.option("basePath", tables_dir)
-               .option("recursiveFileLookup", "false").parquet(tables_dir))
-    return written.select(F.col(key).cast("string").alias(key), *POSTAL_COLUMNS)
+    schema = ", ".join(f"{c} {'bigint' if c == 'MUNICIPIO_IBGE' else 'string'}" for c in POSTAL_COLUMNS)
+    return (spark.read.schema(f"{schema}, {key} string").option("basePath", tables_dir)
+            .parquet(tables_dir).select(key, *POSTAL_COLUMNS))
 
 
 def write_extract_postal_tables(spark: SparkSession, folder: str, output: str,

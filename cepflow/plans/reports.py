@@ -312,7 +312,7 @@ def write_postal_snapshot(spark: SparkSession, folder: str, path: str) -> str:
 
 def write_postal_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean postal table as one ';'-separated UTF-8 text with a
-    header (in a fresh folder of the session's checkpoint root) and return
+    header, in parallel parts (in a fresh folder of the session's checkpoint root) and return
     the written lines."""
     output = scratch_folder(spark, "postal-text")
     write_delimited(postal_table(spark, folder), output, columns=POSTAL_COLUMNS)

@@ -45,8 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(e.g. spark.conf.set('spark.checkpoint.dir', 'hdfs:///...'))")
+            "spark.checkpoint.dir is not set; point it at shared storage when the session "
+            "is built (e.g. .config('spark.checkpoint.dir', 'hdfs:///...'))")
     return root.rstrip("/")
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,6 +22,10 @@ from pyspark.sql import DataFrame
 UNREADABLE = "unreadable"
 NO_MATCH = "no_match"
 
+# Damaged data, unknown compression methods and encrypted members.
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, NotImplementedError, RuntimeError, ValueError,
+               OSError, EOFError)
+
 MEMBER_SCHEMA = "archive string, member string, length bigint, content binary, error string"
 
 # Output batches are flushed at this many inflated bytes or rows, whichever
@@ -37,7 +42,7 @@ def _expander(member_pattern: str | None, lowest_only: bool, names_only: bool,
         try:
             z = zipfile.ZipFile(io.BytesIO(bytes(blob)))
             infos = [i for i in z.infolist() if not i.is_dir()]
-        except (zipfile.BadZipFile, ValueError, OSError, EOFError):
+        except READ_ERRORS:
             yield {"archive": archive, "member": None, "length": None, "content": None,
                    "error": UNREADABLE}
             return
@@ -55,7 +60,7 @@ def _expander(member_pattern: str | None, lowest_only: bool, names_only: bool,
             if not names_only:
                 try:
                     content = z.read(info)
-                except (zipfile.BadZipFile, ValueError, OSError, EOFError):
+                except READ_ERRORS:
                     error = UNREADABLE
             yield {"archive": archive, "member": info.filename, "length": info.file_size,
                    "content": content, "error": error}

@@ -28,10 +28,10 @@ from ..layouts import FIELD_SEPARATOR, LAYOUTS, RECORD_TERMINATOR, SOURCE_ENCODI
 
 def _field_pattern(sep: str) -> str:
     s = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    # A separator then either a complete quoted field followed by the next
-    # separator or the end, or a run of non-separator characters. Possessive
+    # A separator then either a complete quoted part and what follows it up to
+    # the next separator, or a run of non-separator characters. Possessive
     # quantifiers keep the Java regex engine from recursing on long fields.
-    return f'{s}("(?:[^"]++|"")*+"(?={s}|\\z)|[^{s}]*+)'
+    return f'{s}("(?:[^"]++|"")*+"[^{s}]*+|[^{s}]*+)'
 
 
 def split_records(files: DataFrame, content_col: str = "content",
@@ -68,14 +68,15 @@ def _regex_literal(s: str) -> str:
 
 def tokenize(record: str | Column, sep: str = FIELD_SEPARATOR) -> Column:
     """The fields of a record as an array of strings: quotes removed from a
-    quoted field, ``""`` inside it read as one quote, empty fields NULL."""
+    quoted field, ``""`` inside it read as one quote, text after the closing
+    quote kept, empty fields NULL."""
     r = F.col(record) if isinstance(record, str) else record
     raw = F.regexp_extract_all(F.concat(F.lit(sep), r), F.lit(_field_pattern(sep)), 1)
 
     def field(f: Column) -> Column:
-        quoted = f.rlike('^"(?:[^"]++|"")*+"\\z')
-        inner = F.regexp_replace(F.regexp_replace(f, '^"|"\\z', ""), '""', '"')
-        value = F.when(quoted, inner).otherwise(f)
+        parts = '^"((?:[^"]++|"")*+)"((?s:.*))\\z'
+        inner = F.replace(F.regexp_extract(f, parts, 1), F.lit('""'), F.lit('"'))
+        value = F.when(f.rlike(parts), F.concat(inner, F.regexp_extract(f, parts, 2))).otherwise(f)
         return F.when(value != "", value)
 
     return F.transform(raw, field)

@@ -48,35 +48,36 @@ CSV_OPTIONS = {
 
 def write_delimited(df: DataFrame, folder: str, columns: list[str] | None = None,
                     sep: str = ";", partition_by: str | None = None,
-                    single_file: bool = True) -> None:
+                    single_file: bool = False, keep_others: bool = True) -> None:
     """Write ``df`` as ';'-separated UTF-8 text with a header, replacing the
     folder's content.
 
-    Without ``partition_by`` the result is one text file in ``folder``.  With
-    it, each value of that column gets its own sub-folder holding one text
-    file for that value's rows; only the values present are replaced.
-    One file means one writing task per file; with ``single_file=False``
-    every task writes its own part, each starting with the header line, so
-    a table of any size is written in parallel.
+    Every task writes its own part.  The header is in the first part only, so
+    the parts joined in order of their names are one text.  ``single_file``
+    writes one file instead, through one task.
+
+    With ``partition_by``, each value of that column gets its own sub-folder,
+    where every part starts with the header; sub-folders of other values stay
+    unless ``keep_others`` is false.
     Output is committed by Spark's file commit protocol, so a failed or
     stopped run leaves no partial files and a rerun replaces the result.
     """
     columns = columns or [c for c in df.columns if c != partition_by]
-    if not single_file:
-        writer = (df.select(*columns, *([partition_by] if partition_by else []))
-                  .write.mode("overwrite").options(sep=sep, **CSV_OPTIONS))
-        if partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-        writer.csv(folder)
-        return
+    overwrite = {"partitionOverwriteMode": "dynamic" if keep_others else "static"}
     if partition_by is None:
-        header = df.sparkSession.createDataFrame([(0, header_line(columns, sep))],
-                                                 "_o int, line string")
-        body = format_lines(df, columns, sep).select(F.lit(1).alias("_o"), "line")
-        # Upstream stages stay parallel; only the final single-file write is
-        # one task, with the header sorted first.
-        lines = header.unionByName(body).repartition(1).sortWithinPartitions("_o")
-        lines.select("line").write.mode("overwrite").option("lineSep", "\n").text(folder)
+        header = (df.sparkSession.createDataFrame([(header_line(columns, sep),)], "line string")
+                  .coalesce(1))
+        # A union keeps the order of its inputs' partitions, and files are named by partition.
+        lines = header.unionByName(format_lines(df, columns, sep))
+        if single_file:
+            first = header.withColumn("_o", F.lit(0)).unionByName(
+                format_lines(df, columns, sep).withColumn("_o", F.lit(1)))
+            lines = first.repartition(1).sortWithinPartitions("_o").select("line")
+        lines.write.mode("overwrite").option("lineSep", "\n").text(folder)
+        return
+    if not single_file:
+        (df.select(*columns, partition_by).write.mode("overwrite")
+         .options(sep=sep, **CSV_OPTIONS, **overwrite).partitionBy(partition_by).csv(folder))
         return
     key = F.col(partition_by)
     body = df.select(key.alias("_key"), F.lit(1).alias("_o"),
@@ -86,6 +87,5 @@ def write_delimited(df: DataFrame, folder: str, columns: list[str] | None = None
     lines = (header.unionByName(body).repartition("_key")
              .sortWithinPartitions("_key", "_o")
              .withColumnRenamed("_key", partition_by))
-    (lines.select(partition_by, "line").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-     .option("lineSep", "\n").text(folder))
+    (lines.select(partition_by, "line").write.mode("overwrite").options(**overwrite)
+     .partitionBy(partition_by).option("lineSep", "\n").text(folder))

@@ -50,7 +50,8 @@ def _rebuild(output: str):
         rebuilt = extract_postal_tables_from(current)
         (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("extract").parquet(tables_dir))
-        write_delimited(rebuilt, text_dir, columns=POSTAL_COLUMNS, partition_by="extract")
+        write_delimited(rebuilt, text_dir, columns=POSTAL_COLUMNS, partition_by="extract",
+                        single_file=True)
 
     return process
 

@@ -4,10 +4,10 @@ All three jobs keep their progress in a checkpoint folder and write through
 exactly-once sinks, so a stopped job restarted on the same folders neither
 repeats nor loses rows:
 
-* de-duplication appends to Spark's file sink, whose commit log makes each
-  micro-batch's files visible once;
-* enrichment writes each micro-batch under its batch id (a replayed batch
-  overwrites its own folder);
+* de-duplication and enrichment write each micro-batch under its batch id (a
+  replayed batch overwrites its own folder) and by day of the request.  A
+  lookup is new if no earlier batch wrote it on that day, so it may land any
+  time late, in any order, and only the days that a batch touches are read;
 * the hourly counts are updated in place as late lookups arrive (update
   mode); each micro-batch's changed windows are written under their batch
   id, a replayed batch overwrites its own folder, and reading takes the
@@ -16,6 +16,9 @@ repeats nor loses rows:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,21 +36,46 @@ def lookup_stream(spark: SparkSession, source: str, files_per_trigger: int = 1)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
 
 
-def deduplicated(stream: DataFrame, arrival_slack: str = "1 hour") -> DataFrame:
-    """Each lookup id once.  Redelivered copies are identical, arrival time
-    included, so state for an id can be dropped once arrivals have moved
-    ``arrival_slack`` past it."""
-    return (stream.withWatermark("received_at", arrival_slack)
-            .dropDuplicatesWithinWatermark(["lookup_id"]))
+LOG_COLUMNS = "batch_id bigint, day date"
+
+
+def written_lookups(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """Everything that the stream has written to ``output`` so far."""
+    try:
+        return spark.read.schema(f"{schema}, {LOG_COLUMNS}").parquet(output)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, {LOG_COLUMNS}")
+
+
+def write_new_lookups(output: str, schema: str,
+                      change: Callable[[DataFrame], DataFrame] = lambda new: new) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes ``change`` of the lookups that no
+    earlier batch has written.  Copies of a lookup are identical, so they fall
+    on one day."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.coalesce(F.to_date("requested_at"), F.lit("1970-01-01").cast("date"))
+        batch = batch.dropDuplicates(["lookup_id"]).persist()
+        try:
+            days = [r[0] for r in batch.select(day).distinct().collect()]
+            earlier = written_lookups(spark, output, schema).where(
+                (F.col("batch_id") < batch_id) & F.col("day").isin(days)).select("lookup_id")
+            new = change(batch.join(earlier, "lookup_id", "left_anti"))
+            (new.withColumn("day", day).write.mode("overwrite").partitionBy("day")
+             .parquet(f"{output}/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+    return write
 
 
 def dedup_lookups(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
     """Run the de-duplicating stream until all landed files are processed;
     return the de-duplicated lookups written so far."""
-    stream = deduplicated(lookup_stream(spark, source))
-    run_to_end(stream.writeStream.format("parquet").outputMode("append")
-               .option("path", output), checkpoint)
-    return spark.read.schema(LOOKUP_SCHEMA).parquet(output)
+    stream = lookup_stream(spark, source)
+    run_to_end(stream.writeStream.foreachBatch(write_new_lookups(output, LOOKUP_SCHEMA)), checkpoint)
+    return written_lookups(spark, output, LOOKUP_SCHEMA).drop("batch_id", "day")
 
 
 def hourly_counts(stream: DataFrame, lateness: str = "72 hours") -> DataFrame:
@@ -98,20 +126,8 @@ def enrich_lookups(spark: SparkSession, source: str, postal_snapshot: str, outpu
                    checkpoint: str) -> DataFrame:
     """Run the enrichment until all landed files are processed, joining each
     micro-batch against the postal table stored at ``postal_snapshot`` (a
-    written table, read instead of rebuilt).  Each batch's rows are written
-    under its batch id, so a replayed batch replaces its own output."""
+    written table, read instead of rebuilt)."""
     postal = spark.read.parquet(postal_snapshot)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        (enrich_batch(batch, postal).write.mode("overwrite")
-         .parquet(f"{output}/batch_id={batch_id}"))
-
-    stream = deduplicated(lookup_stream(spark, source))
-    run_to_end(stream.writeStream.foreachBatch(process), checkpoint)
-    columns = [c.split()[0] for c in ENRICHED_SCHEMA.split(", ")]
-    try:
-        return spark.read.schema(ENRICHED_SCHEMA).parquet(output).select(*columns)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], ENRICHED_SCHEMA)
+    write = write_new_lookups(output, ENRICHED_SCHEMA, lambda new: enrich_batch(new, postal))
+    run_to_end(lookup_stream(spark, source).writeStream.foreachBatch(write), checkpoint)
+    return written_lookups(spark, output, ENRICHED_SCHEMA).drop("batch_id", "day")

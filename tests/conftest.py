@@ -15,10 +15,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app_name="cepflow-tests")
+    session = local_session(cores=8, shuffle_partitions=8, app_name="cepflow-tests",
+                            **{"spark.checkpoint.dir": tempfile.mkdtemp(prefix="cepflow-ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cepflow-ckpt-"))
     yield session
 
 

@@ -31,9 +31,11 @@ def split_fields(record: str) -> list:
                 else:
                     value.append(record[j])
                     j += 1
-            if j < n and (j + 1 == n or record[j + 1] == "@"):
-                fields.append("".join(value))
-                i = j + 1
+            if j < n:
+                end = record.find("@", j)
+                end = n if end < 0 else end
+                fields.append("".join(value) + record[j + 1:end])
+                i = end
             else:
                 end = record.find("@", i)
                 end = n if end < 0 else end

@@ -92,3 +92,40 @@ def test_newline_rule_and_na_text(spark):
     compat = {r.CEP: (r.LOGRADOURO, r.COMPLEMENTO_LOGRADOURO)
               for r in build(spark, streets, BAIRROS, LOCS, mode="compat").collect()}
     assert compat == {1001000: ("Rua a b", ""), 1001002: ("nan nan", "0")}
+
+
+def test_separator_inside_quotes_and_codes_with_line_ends(spark):
+    """Deliberately odd records and codes, made up for the test."""
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    from cepflow.functions.codes import is_eight_digit_cep, strict_integer
+    from cepflow.sources.delimited import tokenize
+
+    rows = [('1@"a@b"c@d', ["1", "a@bc", "d"]), ('"x""y"@', ['x"y', None]), ('"open@b', ['"open', "b"])]
+    for record, fields in rows:
+        assert spark.createDataFrame([(record,)], "r string").select(tokenize("r")).first()[0] == fields
+    codes = spark.createDataFrame([("01001000",), ("01001000\n",), ("01001000\r",)], "c string")
+    assert [r[0] for r in codes.select(is_eight_digit_cep("c")).collect()] == [True, False, False]
+    try:
+        spark.createDataFrame([("9" * 25,)], "c string").select(strict_integer("c")).collect()
+        raise AssertionError("a number beyond bigint was accepted")
+    except PySparkException as err:
+        assert "not an integer" in str(err)
+
+
+def test_corrupt_member_is_reported_and_the_rest_goes_through(spark):
+    """A ZIP whose first member's data is damaged on purpose."""
+    import io
+    import zipfile
+
+    from cepflow.sources import archives
+
+    blob = io.BytesIO()
+    with zipfile.ZipFile(blob, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("a.txt", "hello " * 500)
+        z.writestr("b.txt", "fine")
+    data = bytearray(blob.getvalue())
+    data[36:46] = b"\xff" * 10
+    out = archives.expand_archives(spark.createDataFrame([("p", data)], "path string, content binary")).collect()
+    assert {(r.member, r.error) for r in out} == {("a.txt", archives.UNREADABLE), ("b.txt", None)}

@@ -24,13 +24,13 @@ def test_one_file_with_header_first(spark, tmp_folder):
     df = spark.range(1000).select(F.col("id").cast("string").alias("x"),
                                   (F.col("id") * 2).alias("y")).repartition(7)
     out = f"{tmp_folder}/out"
-    write_delimited(df, out)
+    write_delimited(df, out, single_file=True)
     parts = glob.glob(os.path.join(out, "part-*"))
     assert len(parts) == 1
     with open(parts[0], encoding="utf-8") as fh:
         lines = fh.read().split("\n")
     assert lines[0] == "x;y" and lines[-1] == "" and len(lines) == 1002
-    write_delimited(df.limit(3), out)
+    write_delimited(df.limit(3), out, single_file=True)
     with open(glob.glob(os.path.join(out, "part-*"))[0], encoding="utf-8") as fh:
         assert len(fh.read().split("\n")) == 5
 
@@ -39,7 +39,7 @@ def test_partitioned_files_each_start_with_header(spark, tmp_folder):
     df = spark.createDataFrame([("dne/a", "1"), ("dne/a", "2"), ("dne/b", "3")],
                                "release string, v string").repartition(3)
     out = f"{tmp_folder}/parts"
-    write_delimited(df, out, columns=["v"], partition_by="release")
+    write_delimited(df, out, columns=["v"], partition_by="release", single_file=True)
     texts = {}
     for part in glob.glob(os.path.join(out, "*", "part-*")):
         with open(part, encoding="utf-8") as fh:
@@ -56,14 +56,13 @@ def test_parallel_parts_use_the_same_format(spark, tmp_folder):
         + [("plain", "x", "y", "z", "w", "v", None)] * 50,
         "a string, b string, c string, d string, e string, f string, g bigint").repartition(4)
     out = f"{tmp_folder}/parallel"
-    write_delimited(df, out, single_file=False)
-    lines = []
-    parts = glob.glob(os.path.join(out, "part-*"))
+    write_delimited(df, out)
+    parts = sorted(glob.glob(os.path.join(out, "part-*")))
     assert len(parts) > 1
+    whole = ""
     for part in parts:
         with open(part, encoding="utf-8", newline="") as fh:
-            text = fh.read().split("\n")
-        assert text[0] == "a;b;c;d;e;f;g"
-        lines += [x for x in text[1:] if x]
-    want = sorted(r.line for r in delimited_lines(df).collect() if r.line != "a;b;c;d;e;f;g")
-    assert sorted(lines) == want
+            whole += fh.read()
+    lines = whole.split("\n")
+    assert lines[0] == "a;b;c;d;e;f;g" and lines[-1] == ""
+    assert sorted(lines[1:-1]) == sorted(r.line for r in delimited_lines(df).collect() if r.line != lines[0])

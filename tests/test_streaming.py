@@ -111,3 +111,23 @@ def test_file_arrivals_restart_without_repeats(spark, tmp_folder):
     got = listing.file_arrivals(spark, f"{src}/*/landing-*", out, ckpt)
     assert got.count() == got.select("path", "modification_time").distinct().count()
     assert got.count() == listed.select("path", "modification_time").distinct().count()
+
+
+def test_lookups_that_land_hours_late_are_kept_once(spark, tmp_folder):
+    """Made-up lookups landing out of order over five files, with a restart."""
+    def file(name, *rows):
+        frame = spark.createDataFrame([(i, "01001000", f"2026-01-{day} 12:00:00", f"2026-01-{day} {hour}:00:00", "web")
+                                       for i, day, hour in rows], "id long, cep string, asked string, got string, via string")
+        frame.select(F.col("id").alias("lookup_id"), F.col("cep").alias("cep_text"), F.to_timestamp("asked").alias("requested_at"),
+                     F.to_timestamp("got").alias("received_at"), F.col("via").alias("channel")).coalesce(1).write.parquet(f"{tmp_folder}/in/{name}")
+
+    def run():
+        return stream_lookups.dedup_lookups(spark, f"{tmp_folder}/in/*", f"{tmp_folder}/out", f"{tmp_folder}/ckpt")
+
+    file("a", (1, "20", 20), (2, "20", 21))
+    file("b", (3, "10", 13), (1, "20", 20))
+    file("c", (4, "20", 14), (5, "02", 13), (5, "02", 13))
+    assert sorted(r.lookup_id for r in run().collect()) == [1, 2, 3, 4, 5]
+    file("d", (6, "01", 13), (3, "10", 13))
+    file("e", (7, "20", 13), (2, "20", 21))
+    assert sorted(r.lookup_id for r in run().collect()) == [1, 2, 3, 4, 5, 6, 7]
