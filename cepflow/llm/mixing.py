@@ -51,7 +51,8 @@ def source_targets(sized: DataFrame, share: float, most: float, weights: Sequenc
     Together they get ``share`` of all words; none gets over ``most`` times its
     own, and what that leaves is shared again by weight.  With sources in order
     of the level at which they fill up, the level of the rest follows from
-    running sums.
+    running sums.  Where several fill up at the same level, the first of them
+    counts, which has the largest level: the others take it as full.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     everything = Window.partitionBy()
@@ -66,8 +67,8 @@ def source_targets(sized: DataFrame, share: float, most: float, weights: Sequenc
                                "all_words": F.sum("source_size").over(everything)})
             .withColumn("fills_at", F.col("full") / F.col("weight"))
             .withColumn("level", left / weight_left)
-            .withColumn("level", F.min(F.when(F.col("fills_at") > F.col("level"),
-                                              F.struct("fills_at", "level"))).over(everything)["level"])
+            .withColumn("level", -F.min(F.when(F.col("fills_at") > F.col("level"),
+                                               F.struct("fills_at", (-F.col("level")).alias("below")))).over(everything)["below"])
             .select("source", "source_size",
                     F.when(F.col("fills_at") <= F.coalesce("level", F.lit(float("inf"))), F.col("full"))
                     .otherwise(F.col("level") * F.col("weight")).alias("target")))

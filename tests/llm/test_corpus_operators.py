@@ -72,6 +72,14 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [[1000] * 20, [300, 100, 200], [300, 100]])
+def test_sources_that_fill_up_together_share_all_words(spark, sizes):
+    sized = spark.createDataFrame([(f"s{i:02}", n) for i, n in enumerate(sizes)], "source string, size long")
+    targets = [r.target for r in mixing.source_targets(sized, 1.5, 2.0, (3, 1, 2)).orderBy("source").collect()]
+    assert sum(targets) == pytest.approx(1.5 * sum(sizes))
+    assert all(t <= 2 * n for t, n in zip(targets, sizes))
+
+
 def test_better_documents_are_drawn_more_often(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w w w "), "id").alias("text"), F.lit("s").alias("source"))
     taken = mixing.mix_sources(docs, share=0.3, quality=F.when(F.col("doc_id") % 2 == 0, 1.0).otherwise(0.2))
