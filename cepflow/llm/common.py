@@ -123,11 +123,12 @@ def text_pieces(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]
         lo = hi
 
 
-def labelled_ids(labels: DataFrame, column: str, most: int) -> DataFrame:
-    """(doc_id, label) of at most ``most`` labelled documents, picked by a hash of
-    their id.  Contradicting labels of one id count as the smallest."""
+def labelled_ids(docs: DataFrame, labels: DataFrame, column: str, most: int) -> DataFrame:
+    """(doc_id, label) of at most ``most`` of ``docs`` that have a label, picked by a
+    hash of their id.  Contradicting labels of one id count as the smallest."""
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(column).isNotNull())
-             .groupBy("doc_id").agg(F.min(column).cast("int").alias("label")))
+             .groupBy("doc_id").agg(F.min(column).cast("int").alias("label"))
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
     return stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "labelled-ids")
 
 

@@ -103,7 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, column: str = "quality") -> Neighb
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(lo, hi - lo), pa.array([r.tobytes() for r in rows])],
                                                  names=["label", "counts"])
 
-    known = docs.select("doc_id", "text").join(F.broadcast(labelled_ids(labels, column, LABELLED)), "doc_id")
+    known = docs.select("doc_id", "text").join(F.broadcast(labelled_ids(docs, labels, column, LABELLED)), "doc_id")
     rows = known.select("text", "label").mapInArrow(count, "label int, counts binary").collect()
     if not rows:
         return None

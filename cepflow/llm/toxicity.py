@@ -74,7 +74,7 @@ def train(docs: DataFrame, labels: DataFrame, column: str = "toxic") -> dict[str
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(lo, hi - lo), pa.array(sets, pa.binary())],
                                                  names=["label", "buckets"])
 
-    known = docs.select("doc_id", "text").join(F.broadcast(labelled_ids(labels, column, LABELLED)), "doc_id")
+    known = docs.select("doc_id", "text").join(F.broadcast(labelled_ids(docs, labels, column, LABELLED)), "doc_id")
     rows = known.select("text", "label").mapInArrow(gather, "label int, buckets binary").collect()
     if not rows:
         return None

@@ -18,8 +18,11 @@ from cepflow.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.  If no document has a
+    label to learn from, nothing is known against any, and all stay."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
+    if model is None:
+        return docs
     scored = quality.score_quality(docs.withColumnRenamed("score", "_score"), model)
     return scored.where(F.col("score") >= GOOD).select(*docs.columns)
 

@@ -156,6 +156,24 @@ def test_models_on_documents_they_have_not_seen(spark, column, module, score):
     assert score(odd.limit(0), model).count() == 0
 
 
+@pytest.mark.parametrize("column,module", [("quality", quality), ("toxic", toxicity)])
+def test_labels_of_other_documents_take_no_places(spark, monkeypatch, column, module):
+    monkeypatch.setattr(module, "LABELLED", 20)
+    docs = labelled_docs(spark).where("doc_id < 40")
+    others = spark.range(10_000, 30_000).select(F.col("id").alias("doc_id"), F.lit(1).alias(column))
+    seen = []
+    monkeypatch.setattr(module, "fit", lambda rows, labels: seen.append(len(labels)))
+    module.train(docs, docs.select("doc_id", column).unionByName(others), column)
+    assert seen == [20]
+
+
+def test_without_labels_all_documents_stay(spark, tmp_folder):
+    docs = small_docs(spark)
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_folder}/labels.parquet")
+    kept = corpus_pipeline.keep_good(spark, docs, tmp_folder)
+    assert kept.columns == docs.columns and kept.count() == docs.count()
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf001, odd):
     for folder in (sf001, odd):
         docs = spark.read.parquet(f"{folder}/documents.parquet")
