@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,10 @@ BLOCK, FAN_OUT, LEADING = 2048, 8, 6
 SAMPLE = 10_000
 
 
-def usable(vector: str, length: int) -> Column:
-    """Whether a vector has the given length, only finite components, and not only zeros."""
+def usable(vector: str) -> Column:
+    """Whether a vector has only finite components, and not only zeros."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce((F.size(vector) == length) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def unit_rows(column: pa.Array, length: int) -> np.ndarray:
@@ -41,14 +42,16 @@ def unit_rows(column: pa.Array, length: int) -> np.ndarray:
 
 
 def leading_dimensions(classes: DataFrame, length: int) -> np.ndarray:
-    """The principal directions of a bounded sample, as columns."""
+    """The principal directions of a bounded sample, as columns; short vectors have
+    fewer, and columns of zeros make up the number."""
     share = min(1.0, SAMPLE / max(1, classes.count()))
     picked = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < math.ceil(share * (1 << 20))
     sample = np.array([r[0] for r in classes.where(picked).select("vector").collect()], np.float64)
     sample = sample.reshape(-1, length)
     sample /= np.abs(sample).max(axis=1, keepdims=True)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    return np.linalg.eigh(np.cov(sample.T).reshape(length, length) if len(sample) > 1 else np.eye(length))[1][:, ::-1][:, :LEADING]
+    axes = np.linalg.eigh(np.cov(sample.T).reshape(length, length) if len(sample) > 1 else np.eye(length))[1][:, ::-1][:, :LEADING]
+    return np.pad(axes, ((0, 0), (0, LEADING - axes.shape[1])))
 
 
 def sorted_blocks(classes: DataFrame, length: int, reach: float) -> DataFrame:
@@ -139,22 +142,9 @@ def compare(batches: Iterator[pa.RecordBatch], length: int, cosine: float) -> It
                     names=["key", "links", "member"])
 
 
-def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) of every row of (vec_id, embedding).
-
-    Rows are linked at a cosine of at least ``cosine`` (above 0).  Equal vectors are
-    joined to one class first and counted by their number.  A vector that is
-    null or all zeros, holds a null or non-finite component, or is shorter than
-    the longest one links with nothing.  Rows with a null id are counted as
-    links but never name a component.  Other columns are not read.
-    """
-    bound_batches(table.sparkSession)
-    length = max(1, table.agg(F.max(F.size("embedding"))).first()[0] or 1)
+def linked_vectors(classes: DataFrame, length: int, cosine: float) -> DataFrame:
+    """(key, links, member) of ``compare`` for distinct vectors of one length."""
     reach = math.sqrt(max(0.0, 2 - 2 * cosine))
-    rows = table.select("vec_id", F.when(usable("embedding", length), F.col("embedding")).alias("vector"))
-    rows = rows.withColumn("key", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
-    classes = stored(rows.where("key IS NOT NULL").groupBy("key", "vector")
-                     .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")), "vector-classes")
     blocks = stored(sorted_blocks(classes, length, reach), "vector-blocks")
     in_order = Window.orderBy("block")  # one small row for thousands of vectors
     numbers = stored(blocks.select("block", (F.row_number().over(in_order) - 1).cast("long").alias("number")),
@@ -165,8 +155,29 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9) -> DataFrame:
     def side(name: str) -> DataFrame:
         return numbered.select(F.col("number").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("keys", "copies", "vectors")))
 
-    found = stored(stored(pairs, "block-pairs").join(side("a"), "a").join(side("b"), "b").mapInArrow(
+    return stored(stored(pairs, "block-pairs").join(side("a"), "a").join(side("b"), "b").mapInArrow(
         lambda batches: compare(batches, length, cosine), "key long, links long, member long"), "vector-links")
+
+
+def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) of every row of (vec_id, embedding).
+
+    Rows are linked at a cosine of at least ``cosine`` (above 0).  Equal vectors are
+    joined to one class first and counted by their number.  Vectors are compared
+    with those of their own length, one length after the other.  A vector that is
+    null or all zeros, or holds a null or non-finite component, links with
+    nothing.  Rows with a null id are counted as links but never name a
+    component.  Other columns are not read.
+    """
+    bound_batches(table.sparkSession)
+    rows = table.select("vec_id", F.when(usable("embedding"), F.col("embedding")).alias("vector"))
+    rows = rows.withColumn("key", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
+    classes = stored(rows.where("key IS NOT NULL").groupBy("key", "vector")
+                     .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+                     .withColumn("length", F.size("vector")), "vector-classes")
+    shared = classes.groupBy("length").agg(F.sum("copies").alias("n")).where("n > 1").orderBy("length")
+    lengths = [r["length"] for r in shared.collect()] or [1]
+    found = reduce(DataFrame.unionByName, (linked_vectors(classes.where(F.col("length") == n), n, cosine) for n in lengths))
     groups = connected_components(found.select(F.col("key").alias("a"), F.col("member").alias("b")))
     links = found.groupBy("key").agg((F.sum("links") - 1).alias("n_links"))
     nodes = (classes.select("key", "first_id").join(links, "key", "left")

@@ -33,6 +33,13 @@ def test_vector_links_and_groups(spark, monkeypatch):
     assert vectors.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_other_lengths_hide_no_links(spark):
+    rows = [[1.0, 2.0], [1.0, 2.1], [2.0, -1.0], [1.0] * 8, [1.0] * 7 + [1.1], [1.0] * 9]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = vectors.near_duplicate_vectors(table, 0.9).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in got] == [(1, 0), (1, 0), (0, 2), (1, 3), (1, 3), (0, 5)]
+
+
 def small_docs(spark, n=600):
     rnd = random.Random(5)
     rows = [(i, "w " * rnd.randrange(40) + "!" * rnd.randrange(3), rnd.choice(["b", "b", "b", "a", "é", None, ""]), "clash")
