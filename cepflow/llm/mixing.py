@@ -78,11 +78,10 @@ def draw_limits(sized: DataFrame, targets: DataFrame, whole: bool) -> DataFrame:
     """``targets`` with ``epochs`` and the last draw that is taken: all smaller
     draws of the source are taken once more, and ``_last_words`` of the document
     at the limit."""
+    words = F.round("target").cast("long")  # rounded first, as that can complete an epoch
     targets = targets.withColumn(
-        "epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
-        .otherwise(0))
-    targets = targets.withColumn(
-        "_left", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
+        "epochs", F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0))
+    targets = targets.withColumn("_left", words - F.col("epochs") * F.col("source_size"))
     part = F.least(F.lit(RANGES - 1), F.floor((1 - F.exp(-F.col("_draw"))) * RANGES)).cast("int")
     sized = sized.withColumn("_range", part)
     running = F.sum("words").over(Window.partitionBy("source").orderBy("_range"))

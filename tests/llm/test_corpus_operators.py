@@ -87,6 +87,11 @@ def test_sources_that_fill_up_together_share_all_words(spark, sizes):
     assert all(t <= 2 * n for t, n in zip(targets, sizes))
 
 
+def test_a_target_just_below_a_full_epoch_is_met(spark):
+    docs = spark.range(10).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 10).alias("text"), F.lit("s").alias("source"))
+    assert mixing.mix_sources(docs, share=1.997).agg(F.sum("taken")).first()[0] == 200
+
+
 def test_better_documents_are_drawn_more_often(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w w w "), "id").alias("text"), F.lit("s").alias("source"))
     taken = mixing.mix_sources(docs, share=0.3, quality=F.when(F.col("doc_id") % 2 == 0, 1.0).otherwise(0.2))
