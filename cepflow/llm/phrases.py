@@ -112,6 +112,23 @@ def covered(spans: str) -> Column:
     return F.aggregate(F.sort_array(spans), start, add, lambda state: state["n"])
 
 
+def rows_with_hits(docs: DataFrame, benchmark: DataFrame, length: int) -> DataFrame:
+    """(_id, _hash, items, n_hit) of each id and text hash with a benchmark window."""
+    docs = docs.select("doc_id", "text")
+    windows = stored(benchmark_windows(benchmark.select("item_id", "text"), length), "benchmark-windows")
+    terms = windows.select(F.explode("words").alias("term")).select(F.lower("term").alias("term"))
+    terms = stored(terms.distinct(), "benchmark-terms")
+    counts = stored(term_counts(docs, terms), "term-counts")
+    anchored = stored(anchored_windows(windows, counts), "anchored-windows")
+    anchors = stored(anchored.select("term").distinct(), "anchor-terms")
+    index = stored(postings(docs, anchors, length - 1), "postings")
+    return (phrase_matches(index, anchored).groupBy("doc_id", "text_hash")
+            .agg(F.collect_set(F.struct("start", "stop")).alias("spans"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "items",
+                    covered("spans").alias("n_hit")))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """(doc_id, n_words, n_hit, items) of every document: its words, those inside
     any occurrence of a benchmark window of ``length`` words, and the sorted ids
@@ -121,19 +138,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> D
     listed.  Rows that repeat id and text get the same answer each.  Other
     columns are not read.
     """
-    docs = docs.select("doc_id", "text")
-    windows = stored(benchmark_windows(benchmark.select("item_id", "text"), length), "benchmark-windows")
-    terms = windows.select(F.explode("words").alias("term")).select(F.lower("term").alias("term"))
-    terms = stored(terms.distinct(), "benchmark-terms")
-    counts = stored(term_counts(docs, terms), "term-counts")
-    anchored = stored(anchored_windows(windows, counts), "anchored-windows")
-    anchors = stored(anchored.select("term").distinct(), "anchor-terms")
-    index = stored(postings(docs, anchors, length - 1), "postings")
-    found = (phrase_matches(index, anchored).groupBy("doc_id", "text_hash")
-             .agg(F.collect_set(F.struct("start", "stop")).alias("spans"),
-                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "items",
-                     covered("spans").alias("n_hit")))
+    found = rows_with_hits(docs, benchmark, length)
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                         F.size(word_array()).cast("long").alias("n_words"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
@@ -143,8 +148,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> D
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark window; rows without
-    an id are kept only if no such row holds one."""
-    hits = benchmark_hits(docs, benchmark, length).where("n_hit > 0")
-    hits = hits.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """``docs`` without the rows whose text holds a benchmark window.  Rows are told
+    apart by id and text, so one without an id takes no others with it."""
+    hits = rows_with_hits(docs, benchmark, length).select("_id", "_hash")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(hits, same, "left_anti")

@@ -136,9 +136,9 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2, seed: in
 
 def keep_one(docs: DataFrame, words: int = 3, distance: int = 2, seed: int = 42) -> DataFrame:
     """``docs`` without near-duplicates: of each group the row with the smallest
-    id stays, and rows without an id all stay.  Repeated rows of that id are
-    reduced to one."""
-    groups = near_duplicates(docs, words, distance, seed)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    id stays.  Rows without an id come last, and equal ids are told apart by a
+    hash of the text."""
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates(docs.select(name.alias("doc_id"), "text"), words, distance, seed)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_name")).distinct()
+    return docs.withColumn("_name", name).join(kept, "_name", "left_semi").dropDuplicates(["_name"]).drop("_name")

@@ -128,6 +128,16 @@ def test_benchmark_phrases_and_proximity(spark, docs):
     assert phrases.benchmark_hits(docs.limit(0), benchmark).count() == 0
 
 
+def test_rows_without_an_id_are_told_apart(spark):
+    texts = ["a b c d e f", "one two three four", "one two three four", "p q r s t u", "p q r s t u"]
+    docs = spark.createDataFrame(list(zip([None, None, None, 7, None], texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "b c d")], "item_id long, text string")
+    clean = phrases.drop_contaminated(docs, benchmark, 3)
+    assert sorted(r.text for r in clean.collect()) == sorted(texts[1:])
+    assert sorted(map(tuple, simhash.keep_one(docs).collect()), key=str) == sorted(
+        [(None, texts[0]), (None, texts[1]), (7, texts[3])], key=str)
+
+
 def test_proximity_takes_words_in_any_order(spark):
     docs = spark.createDataFrame([(1, "far red blue green far"), (2, "green x x x x red blue"), (3, "blue green RED")],
                                  "doc_id long, text string")
