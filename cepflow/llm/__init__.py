@@ -13,4 +13,7 @@ them to whole stored tables and returns one row per document, page or vector.
 * ``passages``    -- word passages repeated from earlier documents
 * ``quality``     -- quality score by nearest labelled neighbours
 * ``toxicity``    -- toxicity score by sparse logistic regression
+* ``alignment``   -- which tokens of two tokenizers cover the same text
+* ``edits``       -- fingerprints that stay close when a text is edited
+* ``negatives``   -- hard negatives for training embeddings
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_folder
 from ..sources.tables import read_table
-from . import mixing, passages, phrases, quality, shards, simhash, tokens, toxicity, vectors, warc
+from . import alignment, mixing, passages, phrases, quality, shards, simhash, tokens, toxicity, vectors, warc
 from .common import held_out
 
 
@@ -18,6 +18,15 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
                                tokens.tokenizer_path("byte_bpe_50k.json"))
 
 
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each other in every document."""
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents"), tokens.tokenizer_path("byte_bpe_50k.json"),
+                                     tokens.tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return alignment.link_strength(aligned.withColumn("groups", digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 24 shards of near equal bytes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
