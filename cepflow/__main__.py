@@ -15,7 +15,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .layouts import POSTAL_COLUMNS
 from .plans import archives, extracts
@@ -58,17 +59,21 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job == "archives":
         stored = storage.stored_files(spark, args.archives, glob="*.zip")
-        parsed = archives.archive_data_files(stored)
-        extracts.write_release_postal_table(parsed, "archive", args.output, mode=args.mode,
-                                            sized=False, single_file=not args.parts)
-        problems = archives.archive_inventory_from(stored).where("status <> 'ok'")
-        for row in problems.collect():
-            print(f"skipped {row.archive}: {row.status}", file=sys.stderr)
-        return 0
+        run = archives.write_archive_tables(stored, args.output, mode=args.mode, single_file=not args.parts)
+        return _report(run.problems, "archive", "status", f"{args.output}/problems")
     run = extracts.write_extract_postal_tables(spark, args.tables, args.output,
                                                single_file=not args.parts)
-    for row in run.problems.collect():
-        print(f"skipped {row.extract}: incomplete", file=sys.stderr)
+    run.problems.withColumn("status", F.lit("incomplete")).write.mode("overwrite").parquet(f"{args.output}/problems")
+    return _report(spark.read.parquet(f"{args.output}/problems"), "extract", "status", f"{args.output}/problems")
+
+
+def _report(problems: DataFrame, name: str, status: str, folder: str, shown: int = 20) -> int:
+    """Print how many releases were skipped and the first of them; the exit status."""
+    skipped = problems.count()
+    for row in problems.orderBy(name).limit(shown).collect():
+        print(f"skipped {row[name]}: {row[status]}", file=sys.stderr)
+    if skipped > shown:
+        print(f"{skipped} skipped in all; see {folder}", file=sys.stderr)
     return 0
 
 

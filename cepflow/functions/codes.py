@@ -86,6 +86,13 @@ def null_positive_infinity(c: str | Column) -> Column:
     return F.when(c != F.lit(float("inf")), c)
 
 
+def digits_only(c: str | Column) -> Column:
+    """Optionally signed ASCII digits (outer white space allowed) as bigint; any
+    other text, such as '12.0', and a number too large for bigint are NULL."""
+    t = strip_white_space(c)
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("long"))
+
+
 def strict_integer(c: str | Column, what: str = "value") -> Column:
     """Optionally signed ASCII digits (outer white space allowed) as bigint.
 
@@ -93,8 +100,7 @@ def strict_integer(c: str | Column, what: str = "value") -> Column:
     query with an error naming the value.
     """
     c = col(c)
-    t = strip_white_space(c)
-    number = F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("long"))
+    number = digits_only(c)
     bad = F.raise_error(F.concat(F.lit(f"not an integer {what}: '"), c, F.lit("'")))
     return (F.when(c.isNull(), F.lit(None).cast("long"))
             .when(number.isNotNull(), number)

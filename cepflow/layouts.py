@@ -60,15 +60,8 @@ POSTAL_COLUMNS = [
 ]
 
 # Working names used while building the postal table.
-STREET_RENAMES = {
-    "cep": "CEP", "log_complemento": "COMPLEMENTO_LOGRADOURO", "ufe_sg": "UF",
-    "log_nu": "COD_LOGRADOURO", "bai_nu_ini": "COD_BAIRRO",
-    "loc_nu": "COD_LOCALIDADE",
-}
 NEIGHBOURHOOD_RENAMES = {"bai_nu": "COD_BAIRRO", "loc_nu": "COD_LOCALIDADE",
                          "bai_no": "NOME_BAIRRO"}
-LOCALITY_RENAMES = {"loc_nu": "COD_LOCALIDADE", "loc_no": "NOME_LOCALIDADE",
-                    "mun_nu": "MUNICIPIO_IBGE"}
 
 # Street columns the postal table needs, in the original tool's order.
 STREET_PROJECTION = ["cep", "log_complemento", "ufe_sg", "log_nu", "bai_nu_ini",

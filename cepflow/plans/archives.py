@@ -1,6 +1,10 @@
 """Jobs over stored release archives (path, modification_time, length,
 content): each outer ZIP holds versioned inner packages; the lowest-named
 package holds the extract whose 'Delimitado/' folder feeds the postal table.
+
+Every job opens an archive once and writes what it finds; data files and
+reports are then both read from there.  An archive is used as a whole or not
+at all: one damaged data file, and it gives no rows and is reported.
 """
 
 from __future__ import annotations
@@ -10,154 +14,116 @@ from pyspark.sql import functions as F
 
 from ..layouts import (DATA_FILE_PATTERN, DATA_FOLDER, KIND_LOCALITY, KIND_NEIGHBOURHOOD,
                        KIND_STREET, PACKAGE_PATTERN)
+from ..session import scratch_folder
 from ..sources import archives as zips
 from ..sources import tables
-from ..session import scratch_folder
-from ..sources.storage import base_name, matches_at_start, route_kind
-from .extracts import (ReleaseRun, read_release_tables, release_postal_table,
-                       write_release_postal_table)
-from .postal import CLEAN
-
-# Direct children of the data folder, filtered before inflating.
-_DIRECT_MEMBER = rf"{DATA_FOLDER}/[^/]+$"
-
-
-def archive_members(archives: DataFrame) -> DataFrame:
-    """Every member of every archive, with its bytes; unreadable archives
-    give no rows (see ``unreadable_archives``)."""
-    return zips.members(zips.expand_archives(archives)).select(
-        "archive", "member", "length", "content")
-
-
-def unreadable_archives(archives: DataFrame) -> DataFrame:
-    """Archives that cannot be read as ZIP, by path."""
-    return zips.failures(zips.expand_archives(archives, names_only=True)).select("archive", "error")
-
-
-def packages(archives: DataFrame) -> DataFrame:
-    """Per archive its package (lowest-named member matching the package
-    pattern) with bytes, or one row with error 'unreadable' / 'no_match'."""
-    return zips.expand_archives(archives, member_pattern=PACKAGE_PATTERN, lowest_only=True,
-                                report_no_match=True)
-
-
-def package_data_members(pkgs: DataFrame, names_only: bool = False) -> DataFrame:
-    """Members directly in the package's data folder whose name matches the
-    data-file pattern, with their kind; unreadable packages give a row with
-    error set and NULL member."""
-    ok = zips.members(pkgs).select(F.col("archive"), F.col("member").alias("package"),
-                                   F.col("content"))
-    inner = zips.expand_archives(ok.withColumnRenamed("archive", "outer"), path_col="package",
-                                 member_pattern=_DIRECT_MEMBER, names_only=names_only,
-                                 carry=["outer"])
-    inner = inner.select(F.col("outer").alias("archive"), F.col("archive").alias("package"),
-                         "member", "length", "content", "error")
-    data = inner.where(F.col("member").isNull() | matches_at_start(base_name("member"),
-                                                                  DATA_FILE_PATTERN))
-    return data.withColumn("kind", route_kind("member"))
-
-
-def nested_data_files(archives: DataFrame) -> DataFrame:
-    """archive, package, member, length, content of every wanted data file."""
-    data = package_data_members(packages(archives))
-    return zips.members(data).select("archive", "package", "member", "length", "content")
-
-
-def archive_inventory_from(archives: DataFrame) -> DataFrame:
-    """Per archive: package, data files by kind, and a status of 'ok',
-    'unreadable', 'no_package' or 'missing_table'."""
-    pkgs = packages(archives).select("archive", "member", "content", "error")
-    head = pkgs.select("archive", F.col("member").alias("package"),
-                       F.col("error").alias("outer_error"))
-    inner = package_data_members(pkgs, names_only=True)
-    inner_err = (inner.where(F.col("error").isNotNull()).select("archive")
-                 .distinct().withColumn("inner_unreadable", F.lit(True)))
-    counts = (zips.members(inner).groupBy("archive")
-              .pivot("kind", [KIND_LOCALITY, KIND_NEIGHBOURHOOD, KIND_STREET]).count())
-    out = (head.join(inner_err, "archive", "left").join(counts, "archive", "left"))
-    n = {k: F.coalesce(F.col(k), F.lit(0)).cast("int")
-         for k in (KIND_LOCALITY, KIND_NEIGHBOURHOOD, KIND_STREET)}
-    status = (F.when((F.col("outer_error") == zips.UNREADABLE)
-                     | F.col("inner_unreadable").isNotNull(), F.lit("unreadable"))
-              .when(F.col("outer_error") == zips.NO_MATCH, F.lit("no_package"))
-              .when((n[KIND_LOCALITY] == 0) | (n[KIND_NEIGHBOURHOOD] == 0)
-                    | (n[KIND_STREET] == 0), F.lit("missing_table"))
-              .otherwise(F.lit("ok")))
-    return out.select("archive", "package",
-                      n[KIND_LOCALITY].alias("locality_files"),
-                      n[KIND_NEIGHBOURHOOD].alias("neighbourhood_files"),
-                      n[KIND_STREET].alias("street_files"), status.alias("status"))
-
-
-def archive_data_files(archives: DataFrame) -> DataFrame:
-    """Routed data files of every archive's package, keyed by archive."""
-    return nested_data_files(archives).select(
-        "archive", F.col("member").alias("path"), route_kind("member").alias("kind"), "content")
+from ..sources.storage import route_kind
+from .extracts import ReleaseRun, release_postal_table, write_release_postal_table
+from .postal import CLEAN, COMPAT
+
+# Data files lie directly in the data folder.
+_DATA_MEMBER = rf"{DATA_FOLDER}/(?=[^/]+\Z)(?:{DATA_FILE_PATTERN})"
+_KINDS = (KIND_LOCALITY, KIND_NEIGHBOURHOOD, KIND_STREET)
+
+
+def package_files(archives: DataFrame, keep_content: bool = True) -> DataFrame:
+    """The data files of every archive's package with their kind, and a row with
+    an error (or without a member) for archives that have none."""
+    files = zips.expand_packages(archives, PACKAGE_PATTERN, _DATA_MEMBER, keep_content)
+    return files.withColumn("kind", route_kind("member"))
+
+
+def archive_report(files: DataFrame) -> DataFrame:
+    """Per archive of ``package_files``: package, data files by kind, status ('ok',
+    'unreadable', 'no_package' or 'missing_table'), the kinds of file it lacks and
+    the data files that are damaged."""
+    def count(kind: str):
+        return F.count(F.when(F.col("kind") == kind, 1)).cast("int").alias(f"{kind}_files")
+
+    found = files.groupBy("archive").agg(
+        F.max("package").alias("package"), *map(count, _KINDS), F.max("error").alias("error"),
+        F.array_sort(F.collect_set(F.when(F.col("error").isNotNull(), F.col("member")))).alias("damaged"))
+    lacks = F.array_compact(F.array(*(F.when(F.col(f"{kind}_files") == 0, F.lit(kind)) for kind in _KINDS)))
+    status = (F.when(F.col("error") == zips.UNREADABLE, "unreadable")
+              .when(F.col("error") == zips.NO_MATCH, "no_package")
+              .when(F.size("missing") > 0, "missing_table").otherwise("ok"))
+    return found.withColumn("missing", lacks).withColumn("status", status).select(
+        "archive", "package", *(f"{kind}_files" for kind in _KINDS), "status", "missing", "damaged")
+
+
+def archive_data_files(files: DataFrame) -> DataFrame:
+    """The data files of all archives that are 'ok', ready for the release build."""
+    good = archive_report(files).where("status = 'ok'").select("archive")
+    return (files.join(good, "archive", "left_semi")
+            .select("archive", F.col("member").alias("path"), "kind", "length", "content"))
 
 
 def archive_postal_tables_from(archives: DataFrame, mode: str = CLEAN,
                                bad_codes: str = "null") -> DataFrame:
-    """The postal table of every archive whose package has all three kinds."""
-    return release_postal_table(archive_data_files(archives), "archive", mode=mode,
+    """The postal table of every archive whose package is whole."""
+    return release_postal_table(archive_data_files(package_files(archives)), "archive", mode=mode,
                                 bad_codes=bad_codes, sized=False)
 
 
-# ---------------------------------------------------------------- jobs
+def write_archive_tables(archives: DataFrame, output: str, mode: str = CLEAN,
+                         single_file: bool = False) -> ReleaseRun:
+    """Build and write the postal table of every whole archive under ``output``:
+    Parquet in ``tables``, one ';'-separated text per archive in ``texts``, the data
+    files found in ``members``, and in ``problems`` every other archive with what is
+    missing or damaged.  All earlier output is replaced."""
+    spark = archives.sparkSession
+    package_files(archives).write.mode("overwrite").parquet(f"{output}/members")
+    files = spark.read.parquet(f"{output}/members")
+    archive_report(files).where("status <> 'ok'").write.mode("overwrite").parquet(f"{output}/problems")
+    rows = write_release_postal_table(archive_data_files(files), "archive", output, mode=mode,
+                                      single_file=single_file)
+    return ReleaseRun(rows, f"{output}/tables", f"{output}/texts", spark.read.parquet(f"{output}/problems"))
 
 
-def expand_stored_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every member of every stored archive, with its bytes."""
-    return archive_members(tables.read_table(spark, folder, "postal_archives"))
-
+# ---------------------------------------------------------------- jobs
 
-def expand_stored_nested_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The wanted data files of each archive's package."""
-    return nested_data_files(tables.read_table(spark, folder, "postal_archives"))
 
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_table(spark, folder, "postal_archives")
 
-def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation of every stored archive: package, files by kind, status."""
-    return archive_inventory_from(tables.read_table(spark, folder, "postal_archives"))
 
+def _with_failures(expanded: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write expanded members once, and the list of failures beside them."""
+    spark = expanded.sparkSession
+    output = scratch_folder(spark, name)
+    expanded.write.parquet(f"{output}/members")
+    found = spark.read.parquet(f"{output}/members")
+    zips.failures(found).write.parquet(f"{output}/failures")
+    return zips.members(found), output
 
-def archive_postal_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean postal table of every good archive (not written)."""
-    return archive_postal_tables_from(tables.read_table(spark, folder, "postal_archives"))
 
-
-def archive_postal_tables_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive postal tables with the original tool's values."""
-    return archive_postal_tables_from(tables.read_table(spark, folder, "postal_archives"),
-                                      mode="compat")
+def expand_stored_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member of every stored archive, with its bytes.  Archives and members
+    that can't be read are listed in ``failures`` of a fresh scratch folder."""
+    found, _ = _with_failures(zips.expand_archives(_archives(spark, folder)), "archive-members")
+    return found.select("archive", "member", "length", "content")
 
 
-def write_archive_postal_tables(spark: SparkSession, folder: str, output: str,
-                                mode: str = CLEAN, single_file: bool = True) -> ReleaseRun:
-    """Build and write the postal table of every good archive under
-    ``output`` (Parquet and one ';'-separated text per archive), and list
-    the skipped archives with what is wrong with them."""
-    stored = tables.read_table(spark, folder, "postal_archives")
-    tables_dir, texts_dir = write_release_postal_table(archive_data_files(stored), "archive",
-                                                       output, mode=mode, sized=False,
-                                                       single_file=single_file)
-    problems = archive_inventory_from(stored).where(F.col("status") != "ok")
-    return ReleaseRun(tables_dir, texts_dir, problems)
+def expand_stored_nested_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The data files of each archive's package.  Archives that can't be read or have
+    no package are listed in ``failures`` of a fresh scratch folder."""
+    found, _ = _with_failures(package_files(_archives(spark, folder)), "package-members")
+    return found.select("archive", "package", "member", "length", "content")
 
 
-def _archive_job(spark: SparkSession, folder: str, mode: str) -> DataFrame:
-    output = scratch_folder(spark, f"archive-postal-tables-{mode}")
-    run = write_archive_postal_tables(spark, folder, output, mode=mode)
-    run.problems.write.mode("overwrite").parquet(f"{output}/problems")
-    return read_release_tables(spark, run.tables, "archive")
+def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation of every stored archive: package, files by kind, status."""
+    return archive_report(package_files(_archives(spark, folder), keep_content=False)).drop("missing", "damaged")
 
 
 def archive_to_postal_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive job end to end in clean mode: writes every good archive's
+    """The archive job end to end in clean mode: writes every whole archive's
     table and the failed-archive report under a fresh folder of the
     session's checkpoint root, and returns the written rows."""
-    return _archive_job(spark, folder, CLEAN)
+    return write_archive_tables(_archives(spark, folder), scratch_folder(spark, "archive-postal-tables")).rows
 
 
 def archive_to_postal_table_compat(spark: SparkSession, folder: str) -> DataFrame:
     """The archive job with the original tool's cell values."""
-    return _archive_job(spark, folder, "compat")
+    output = scratch_folder(spark, "archive-postal-tables-compat")
+    return write_archive_tables(_archives(spark, folder), output, mode=COMPAT).rows

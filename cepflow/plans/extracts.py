@@ -14,13 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import na_to_null
 from ..layouts import (DATA_FOLDER, KIND_LOCALITY, KIND_NEIGHBOURHOOD, KIND_STREET, LAYOUTS,
                        LOCALITY_COLUMNS, POSTAL_COLUMNS, STREET_COLUMNS)
 from ..sources import delimited, tables
 from ..sources.sink import write_delimited
 from ..sources.storage import base_name, direct_data_files
 from ..session import scratch_folder
-from .postal import CLEAN, build_postal_table
+from .postal import CLEAN, COMPAT, build_postal_table
 
 _MARK = f"/{DATA_FOLDER}/"
 
@@ -83,29 +84,32 @@ def release_records(data_files: DataFrame, group: str, sized: bool = True
 
 
 def postal_from_records(parsed: DataFrame, group: str, decided: bool, mode: str = CLEAN,
-                        bad_codes: str = "null") -> DataFrame:
-    """The per-group postal table from ``release_records`` output."""
+                        bad_codes: str = "null", street_ids: bool = False) -> DataFrame:
+    """The per-group postal table from ``release_records`` output.  In compat mode
+    the original reader's missing-value tokens become NULL first."""
     def kind_rows(kind: str) -> DataFrame:
-        return delimited.kept_records(parsed.where(F.col("kind") == kind), LAYOUTS[kind], [group])
+        rows = delimited.kept_records(parsed.where(F.col("kind") == kind), LAYOUTS[kind], [group])
+        return rows.withColumns({c: na_to_null(c) for c in LAYOUTS[kind]}) if mode == COMPAT else rows
 
     return build_postal_table(kind_rows(KIND_STREET), kind_rows(KIND_NEIGHBOURHOOD),
                               kind_rows(KIND_LOCALITY), mode=mode, bad_codes=bad_codes,
-                              keys=(group,), broadcast_dimensions=decided)
+                              keys=(group,), broadcast_dimensions=decided, street_ids=street_ids)
 
 
 def release_postal_table(data_files: DataFrame, group: str, mode: str = CLEAN,
-                         bad_codes: str = "null", sized: bool = True) -> DataFrame:
+                         bad_codes: str = "null", sized: bool = True,
+                         street_ids: bool = False) -> DataFrame:
     """The postal table of every complete group of routed data files;
     incomplete groups yield no rows.  Lazy: each kind of table reads its
     files in its own scan (see ``write_release_postal_table`` for the
     single-read version used by the writing jobs)."""
     parsed, decided = release_records(data_files, group, sized)
-    return postal_from_records(parsed, group, decided, mode, bad_codes)
+    return postal_from_records(parsed, group, decided, mode, bad_codes, street_ids)
 
 
 def write_release_postal_table(data_files: DataFrame, group: str, output: str,
                                mode: str = CLEAN, bad_codes: str = "null",
-                               sized: bool = True, single_file: bool = True) -> tuple[str, str]:
+                               sized: bool = True, single_file: bool = False) -> DataFrame:
     """Build and write per-group tables, reading every file once: the spread
     records are persisted (memory, spilling to disk; recomputed from their
     lineage if an executor is lost) for the three kinds, then released."""
@@ -191,45 +195,42 @@ def extract_postal_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass
 class ReleaseRun:
-    """What a release job wrote: Parquet tables, ';'-separated texts (one
-    sub-folder per release) and the releases it could not build."""
+    """What a release job wrote: the rows as read back, the folders of the Parquet
+    tables and ';'-separated texts (one sub-folder per release), and the
+    releases it could not build."""
+    rows: DataFrame
     tables: str
     texts: str
     problems: DataFrame
 
 
 def write_release_tables(built: DataFrame, key: str, output: str,
-                         single_file: bool = True) -> tuple[str, str]:
+                         single_file: bool = False) -> DataFrame:
     """Write per-release postal tables under ``output``: exact Parquet in
-    ``tables`` and ';'-separated text per release in ``texts`` (one file per
-    release, or parts written in parallel with ``single_file=False``).  Both
+    ``tables`` and one ';'-separated text per release in ``texts`` (written in
+    parallel parts, or by one task with ``single_file``).  Both
     replace all earlier output, so a release that no longer yields rows is
-    gone; Spark's commit protocol leaves no partial files behind a stopped run."""
-    tables_dir, texts_dir = f"{output}/tables", f"{output}/texts"
+    gone; Spark's commit protocol leaves no partial files behind a stopped run.
+    Returns the written rows."""
+    tables_dir = f"{output}/tables"
     (built.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(key).parquet(tables_dir))
-    written = read_release_tables(built.sparkSession, tables_dir, key)
-    write_delimited(written, texts_dir, columns=POSTAL_COLUMNS, partition_by=key,
+    written = (built.sparkSession.read.schema(built.schema).option("basePath", tables_dir)
+               .parquet(tables_dir).select(built.columns))
+    write_delimited(written, f"{output}/texts", columns=POSTAL_COLUMNS, partition_by=key,
                     single_file=single_file, keep_others=False)
-    return tables_dir, texts_dir
-
-
-def read_release_tables(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
-    """Per-release tables written by ``write_release_tables``."""
-    schema = ", ".join(f"{c} {'bigint' if c == 'MUNICIPIO_IBGE' else 'string'}" for c in POSTAL_COLUMNS)
-    return (spark.read.schema(f"{schema}, {key} string").option("basePath", tables_dir)
-            .parquet(tables_dir).select(key, *POSTAL_COLUMNS))
+    return written
 
 
 def write_extract_postal_tables(spark: SparkSession, folder: str, output: str,
-                                single_file: bool = True) -> ReleaseRun:
+                                single_file: bool = False) -> ReleaseRun:
     """Build and write the postal table of every complete extract, and list
     the extracts lacking a locality, neighbourhood or street file."""
     files = tables.read_table(spark, folder, "extract_files")
-    tables_dir, texts_dir = write_release_postal_table(extract_data_files(files), "extract",
-                                                       output, single_file=single_file)
+    rows = write_release_postal_table(extract_data_files(files), "extract", output,
+                                      single_file=single_file)
     problems = extract_inventory_from(files).where(~F.col("complete"))
-    return ReleaseRun(tables_dir, texts_dir, problems)
+    return ReleaseRun(rows, f"{output}/tables", f"{output}/texts", problems)
 
 
 def extract_to_postal_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +241,7 @@ def extract_to_postal_table(spark: SparkSession, folder: str) -> DataFrame:
     output = scratch_folder(spark, "extract-postal-tables")
     run = write_extract_postal_tables(spark, folder, output)
     run.problems.write.mode("overwrite").parquet(f"{output}/problems")
-    return read_release_tables(spark, run.tables, "extract")
+    return run.rows
 
 
 # ---------------------------------------------------------------- ingest

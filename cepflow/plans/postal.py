@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import (clean_cep, clean_newlines, decode_locality_type, na_to_null,
+from ..functions import (clean_cep, clean_newlines, decode_locality_type, digits_only,
                          parse_id, parse_id_nonzero, strict_integer, street_label,
                          street_label_compat)
 from ..duckdb_sql import sql_clean_cep, sql_decode, sql_label, sql_newline, sql_parse_id
@@ -66,7 +66,8 @@ def build_postal_table(streets: DataFrame, neighbourhoods: DataFrame, localities
                        mode: str = CLEAN, bad_codes: str = "null",
                        keys: tuple[str, ...] = (),
                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                       broadcast_dimensions: bool | None = None) -> DataFrame:
+                       broadcast_dimensions: bool | None = None,
+                       street_ids: bool = False) -> DataFrame:
     """Three record tables (all-text columns, as parsed) to the postal table.
 
     ``mode="clean"`` gives the intended values: NULL for missing, CEP as an
@@ -82,11 +83,12 @@ def build_postal_table(streets: DataFrame, neighbourhoods: DataFrame, localities
     ``max_broadcast_rows``) before broadcasting it; True means the caller
     has proven both small; False leaves the choice to Spark's planner and
     adaptive execution, which broadcast only what they measure as small.
+    ``street_ids`` (clean mode) adds the parsed street id, ``cod_logradouro``.
     """
     keys = tuple(keys)
     if mode == CLEAN:
         return _build_clean(streets, neighbourhoods, localities, keys, max_broadcast_rows,
-                            broadcast_dimensions)
+                            broadcast_dimensions, street_ids)
     if mode == COMPAT:
         return _build_compat(streets, neighbourhoods, localities, bad_codes, keys,
                              max_broadcast_rows, broadcast_dimensions)
@@ -99,14 +101,15 @@ def _dimension(df: DataFrame, raw: DataFrame, max_rows: int, decided: bool | Non
     return F.broadcast(df) if decided else df
 
 
-def _build_clean(streets, neighbourhoods, localities, keys, max_broadcast_rows, decided):
+def _build_clean(streets, neighbourhoods, localities, keys, max_broadcast_rows, decided, street_ids):
     s = clean_streets(streets, keys)
     loc = _dimension(clean_localities(localities, keys), localities, max_broadcast_rows, decided)
     bai = _dimension(clean_neighbourhoods(neighbourhoods, keys).drop("COD_LOCALIDADE_BAIRRO"),
                      neighbourhoods, max_broadcast_rows, decided)
     joined = (s.join(loc, [*keys, "COD_LOCALIDADE"], "left")
               .join(bai, [*keys, "COD_BAIRRO"], "left"))
-    return joined.select(*keys, *POSTAL_COLUMNS).na.drop(how="all", subset=POSTAL_COLUMNS)
+    ids = [F.col("COD_LOGRADOURO").alias("cod_logradouro")] if street_ids else []
+    return joined.select(*keys, *ids, *POSTAL_COLUMNS).na.drop(how="all", subset=POSTAL_COLUMNS)
 
 
 def build_postal_table_inheriting_codes(streets: DataFrame, neighbourhoods: DataFrame,
@@ -135,8 +138,8 @@ def build_postal_table_inheriting_codes(streets: DataFrame, neighbourhoods: Data
 
 
 def _compat_text(c: str) -> F.Column:
-    """Compat text cell: NA tokens missing, missing as '0', newline rule."""
-    return clean_newlines(F.coalesce(na_to_null(c), F.lit("0")))
+    """Compat text cell: missing as '0', newline rule."""
+    return clean_newlines(F.coalesce(F.col(c), F.lit("0")))
 
 
 def _compat_key(c: str) -> F.Column:
@@ -144,21 +147,20 @@ def _compat_key(c: str) -> F.Column:
     return parse_id(_compat_text(c))
 
 
-def _compat_integer(c: str, what: str, bad_codes: str) -> F.Column:
-    filled = F.coalesce(na_to_null(c), F.lit("0"))
+def _compat_integer(c: str, what: str, bad_codes: str, parsed: F.Column) -> F.Column:
+    """``parsed``, with 0 as NULL.  With ``bad_codes="raise"`` a cell that does not
+    parse fails the query."""
     if bad_codes == "raise":
-        value = strict_integer(filled, what)
-    else:
-        value = F.regexp_extract(filled, r"^\s*([+-]?[0-9]+)(?:\.0*)?\s*$", 1).try_cast("long")
-    return F.when(value != 0, value)
+        parsed = F.coalesce(parsed, strict_integer(c, what))
+    return F.when(parsed != 0, parsed)
 
 
 def _build_compat(streets, neighbourhoods, localities, bad_codes, keys, max_broadcast_rows,
                   decided):
     s = streets.select(
         *keys,
-        _compat_integer("cep", "cep", bad_codes).alias("CEP"),
-        street_label_compat(na_to_null("tlo_tx"), na_to_null("log_no")).alias("LOGRADOURO"),
+        _compat_integer("cep", "cep", bad_codes, digits_only("cep")).alias("CEP"),
+        street_label_compat("tlo_tx", "log_no").alias("LOGRADOURO"),
         _compat_text("log_complemento").alias("COMPLEMENTO_LOGRADOURO"),
         _compat_text("ufe_sg").alias("UF"),
         _compat_key("loc_nu").alias("COD_LOCALIDADE"),
@@ -170,7 +172,8 @@ def _build_compat(streets, neighbourhoods, localities, bad_codes, keys, max_broa
         _compat_key("loc_nu").alias("L_COD"),
         _compat_text("loc_no").alias("NOME_LOCALIDADE"),
         F.coalesce(decoded, F.lit("nan")).alias("DESC_LOCALIDADE"),
-        _compat_integer("mun_nu", "municipality code", bad_codes).alias("MUNICIPIO_IBGE"),
+        _compat_integer("mun_nu", "municipality code", bad_codes, parse_id("mun_nu"))
+        .alias("MUNICIPIO_IBGE"),
     )
     bai = neighbourhoods.select(
         *[F.col(k).alias(f"B_{k}") for k in keys],

@@ -34,76 +34,96 @@ FLUSH_BYTES = 32 << 20
 FLUSH_ROWS = 1024
 
 
-def _expander(member_pattern: str | None, lowest_only: bool, names_only: bool,
-              report_no_match: bool, carry: list[str]):
-    wanted = re.compile(member_pattern) if member_pattern else None
+def _entries(blob, pattern: re.Pattern | None, lowest_only: bool = False) -> tuple[zipfile.ZipFile, list]:
+    """An opened ZIP and its wanted members; raises one of READ_ERRORS."""
+    opened = zipfile.ZipFile(io.BytesIO(bytes(blob)))
+    infos = [i for i in opened.infolist() if not i.is_dir() and (pattern is None or pattern.match(i.filename))]
+    return opened, [min(infos, key=lambda i: i.filename)] if lowest_only and infos else infos
 
-    def rows(archive: str, blob):
-        try:
-            z = zipfile.ZipFile(io.BytesIO(bytes(blob)))
-            infos = [i for i in z.infolist() if not i.is_dir()]
-        except READ_ERRORS:
-            yield {"archive": archive, "member": None, "length": None, "content": None,
-                   "error": UNREADABLE}
-            return
-        if wanted is not None:
-            infos = [i for i in infos if wanted.match(i.filename)]
-        if lowest_only and infos:
-            infos = [min(infos, key=lambda i: i.filename)]
-        if not infos and report_no_match:
-            yield {"archive": archive, "member": None, "length": None, "content": None,
-                   "error": NO_MATCH}
-            return
-        for info in infos:
-            content = None
-            error = None
-            if not names_only:
-                try:
-                    content = z.read(info)
-                except READ_ERRORS:
-                    error = UNREADABLE
-            yield {"archive": archive, "member": info.filename, "length": info.file_size,
-                   "content": content, "error": error}
-
-    columns = [*carry, "archive", "member", "length", "content", "error"]
-
-    def expand(batches):
+
+def _content(opened: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[bytes | None, str | None]:
+    """A member's bytes, or what is wrong with it."""
+    try:
+        return opened.read(info), None
+    except READ_ERRORS:
+        return None, UNREADABLE
+
+
+def _in_batches(expand, columns: list[str]):
+    """``expand`` over every archive row, its output flushed in bounded batches."""
+    def run(batches):
         buffer, held = [], 0
         for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                extra = {c: rec[c] for c in carry}
-                for row in rows(rec["archive"], rec["content"]):
-                    buffer.append({**extra, **row})
-                    held += len(row["content"] or b"")
+            for archive, blob in zip(pdf["archive"], pdf["content"]):
+                for row in expand(archive, blob):
+                    buffer.append(row)
+                    held += len(row[columns.index("content")] or b"")
                     if held >= FLUSH_BYTES or len(buffer) >= FLUSH_ROWS:
                         yield pd.DataFrame(buffer, columns=columns)
                         buffer, held = [], 0
         if buffer:
             yield pd.DataFrame(buffer, columns=columns)
 
-    return expand
+    return run
 
 
-def expand_archives(archives: DataFrame, path_col: str = "path", content_col: str = "content",
-                    member_pattern: str | None = None, lowest_only: bool = False,
-                    names_only: bool = False, report_no_match: bool = False,
-                    carry: list[str] = ()) -> DataFrame:
-    """One row per member of each ZIP: archive, member, uncompressed length,
-    bytes (NULL with ``names_only``) and error.
+def expand_archives(archives: DataFrame, member_pattern: str | None = None) -> DataFrame:
+    """One row per member of each ZIP of (path, content): archive, member,
+    uncompressed length, bytes and error.
 
     ``member_pattern`` keeps members whose name matches at the start (Python
-    ``re.match``) before any is inflated; ``lowest_only`` keeps only the
-    lowest-named of them.  An unreadable archive gives one row with error
-    'unreadable'; with ``report_no_match`` an archive with no kept member
-    gives one row with error 'no_match'.  ``carry`` names string columns
-    copied onto every output row.
+    ``re.match``) before any is inflated.  An unreadable archive gives one row
+    without a member and with error 'unreadable', as does each damaged member.
+    """
+    wanted = re.compile(member_pattern) if member_pattern else None
+
+    def expand(archive, blob):
+        try:
+            opened, infos = _entries(blob, wanted)
+        except READ_ERRORS:
+            yield archive, None, None, None, UNREADABLE
+            return
+        for info in infos:
+            yield archive, info.filename, info.file_size, *_content(opened, info)
+
+    return archives.selectExpr("path AS archive", "content").mapInPandas(
+        _in_batches(expand, ["archive", "member", "length", "content", "error"]), MEMBER_SCHEMA)
+
+
+def expand_packages(archives: DataFrame, package_pattern: str, member_pattern: str,
+                    keep_content: bool = True) -> DataFrame:
+    """The wanted members of each archive's package, the lowest-named member that
+    matches ``package_pattern``: archive, package, member, length, content, error.
+
+    Each archive is opened once, and every archive has at least one row: without a
+    member and with error 'unreadable' if it or its package is no ZIP, with error
+    'no_match' if it has no package, and without an error if its package holds no
+    wanted member.  A damaged member has error 'unreadable' and no content.  With
+    ``keep_content=False`` members are read and checked, but their bytes stay behind.
     """
-    carry = list(carry)
-    src = archives.select(*carry, archives[path_col].alias("archive"),
-                          archives[content_col].alias("content"))
-    fn = _expander(member_pattern, lowest_only, names_only, report_no_match, carry)
-    schema = ", ".join([f"{c} string" for c in carry] + [MEMBER_SCHEMA])
-    return src.mapInPandas(fn, schema)
+    package_name, wanted = re.compile(package_pattern), re.compile(member_pattern)
+
+    def expand(archive, blob):
+        package = None
+        try:
+            outer, found = _entries(blob, package_name, lowest_only=True)
+            if not found:
+                yield archive, None, None, None, None, NO_MATCH
+                return
+            package = found[0].filename
+            opened, infos = _entries(outer.read(found[0]), wanted)
+        except READ_ERRORS:
+            yield archive, package, None, None, None, UNREADABLE
+            return
+        for info in infos:
+            content, error = _content(opened, info)
+            yield archive, package, info.filename, info.file_size, content if keep_content else None, error
+        if not infos:
+            yield archive, package, None, None, None, None
+
+    return archives.selectExpr("path AS archive", "content").mapInPandas(
+        _in_batches(expand, ["archive", "package", "member", "length", "content", "error"]),
+        "archive string, package string, member string, length bigint, content binary, error string")
 
 
 def members(expanded: DataFrame) -> DataFrame:
@@ -112,5 +132,5 @@ def members(expanded: DataFrame) -> DataFrame:
 
 
 def failures(expanded: DataFrame) -> DataFrame:
-    """Archives that could not be read, or had no wanted member."""
+    """What could not be read or found: archive, member (if it is one) and error."""
     return expanded.where("error IS NOT NULL").select("archive", "member", "error")

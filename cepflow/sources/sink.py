@@ -19,10 +19,15 @@ def _field(c: Column, sep: str) -> Column:
     return F.coalesce(F.when(text.rlike(special), quoted).otherwise(text), F.lit(""))
 
 
+def line_of(columns: list[str], sep: str = ";") -> Column:
+    """One line of text with the values of ``columns``."""
+    return F.concat_ws(sep, *[_field(F.col(c), sep) for c in columns])
+
+
 def format_lines(df: DataFrame, columns: list[str] | None = None, sep: str = ";") -> DataFrame:
     """One ``line`` per row, fields in ``columns`` order (no header)."""
     columns = columns or df.columns
-    return df.select(F.concat_ws(sep, *[_field(F.col(c), sep) for c in columns]).alias("line"))
+    return df.select(line_of(columns, sep).alias("line"))
 
 
 def header_line(columns: list[str], sep: str = ";") -> str:
@@ -37,55 +42,47 @@ def delimited_lines(df: DataFrame, columns: list[str] | None = None, sep: str =
     return header.unionByName(format_lines(df, columns, sep))
 
 
-# Options under which Spark's CSV writer applies exactly the rules above.
-CSV_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "escapeQuotes": "true",
-    "quoteAll": "false", "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": "",
-    "lineSep": "\n", "encoding": "UTF-8",
-}
-
-
 def write_delimited(df: DataFrame, folder: str, columns: list[str] | None = None,
                     sep: str = ";", partition_by: str | None = None,
-                    single_file: bool = False, keep_others: bool = True) -> None:
-    """Write ``df`` as ';'-separated UTF-8 text with a header, replacing the
-    folder's content.
+                    single_file: bool = False, keep_others: bool = True, header: bool = True) -> None:
+    """Write ``df`` as ';'-separated UTF-8 text, replacing the folder's content.
 
+    Unless ``header`` is false, the text starts with the names of the columns.
     Every task writes its own part.  The header is in the first part only, so
     the parts joined in order of their names are one text.  ``single_file``
     writes one file instead, through one task.
 
-    With ``partition_by``, each value of that column gets its own sub-folder,
-    where every part starts with the header; sub-folders of other values stay
-    unless ``keep_others`` is false.
+    With ``partition_by``, each value of that column gets its own sub-folder with
+    one text of its own; sub-folders of other values stay unless ``keep_others`` is
+    false.
     Output is committed by Spark's file commit protocol, so a failed or
     stopped run leaves no partial files and a rerun replaces the result.
     """
     columns = columns or [c for c in df.columns if c != partition_by]
     overwrite = {"partitionOverwriteMode": "dynamic" if keep_others else "static"}
     if partition_by is None:
-        header = (df.sparkSession.createDataFrame([(header_line(columns, sep),)], "line string")
-                  .coalesce(1))
+        names = [(header_line(columns, sep),)] if header else []
+        top = df.sparkSession.createDataFrame(names, "line string").coalesce(1)
         # A union keeps the order of its inputs' partitions, and files are named by partition.
-        lines = header.unionByName(format_lines(df, columns, sep))
+        lines = top.unionByName(format_lines(df, columns, sep))
         if single_file:
-            first = header.withColumn("_o", F.lit(0)).unionByName(
+            first = top.withColumn("_o", F.lit(0)).unionByName(
                 format_lines(df, columns, sep).withColumn("_o", F.lit(1)))
             lines = first.repartition(1).sortWithinPartitions("_o").select("line")
         lines.write.mode("overwrite").option("lineSep", "\n").text(folder)
         return
-    if not single_file:
-        (df.select(*columns, partition_by).write.mode("overwrite")
-         .options(sep=sep, **CSV_OPTIONS, **overwrite).partitionBy(partition_by).csv(folder))
-        return
     key = F.col(partition_by)
     body = df.select(key.alias("_key"), F.lit(1).alias("_o"),
-                     F.concat_ws(sep, *[_field(F.col(c), sep) for c in columns]).alias("line"))
-    header = (df.select(key.alias("_key")).distinct()
-              .select("_key", F.lit(0).alias("_o"), F.lit(header_line(columns, sep)).alias("line")))
-    lines = (header.unionByName(body).repartition("_key")
-             .sortWithinPartitions("_key", "_o")
-             .withColumnRenamed("_key", partition_by))
+                     line_of(columns, sep).alias("line"))
+    top = (df.select(key.alias("_key")).where(F.lit(header)).distinct()
+           .select("_key", F.lit(0).alias("_o"), F.lit(header_line(columns, sep)).alias("line")))
+    lines = top.unionByName(body)
+    if single_file:
+        lines = lines.repartition("_key")
+    else:
+        # Ranges keep each key's parts in the order of their names, header first; the
+        # hash lets a large key be cut into several.
+        lines = lines.repartitionByRange("_key", "_o", F.xxhash64("line"))
+    lines = lines.sortWithinPartitions("_key", "_o").withColumnRenamed("_key", partition_by)
     (lines.select(partition_by, "line").write.mode("overwrite").options(**overwrite)
      .partitionBy(partition_by).option("lineSep", "\n").text(folder))

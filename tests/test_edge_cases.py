@@ -55,10 +55,10 @@ def test_cep_values_in_clean_mode(spark, cep, clean):
 
 def test_cep_values_in_compat_mode(spark):
     streets = [("1", "SP", "1", "10", None, "Um", None, c, "Rua")
-               for c in ("0", "123456789", None)]
+               for c in ("0", "123456789", None, "123.0", " +7 ")]
     got = sorted((r.CEP for r in build(spark, streets, BAIRROS, LOCS, mode="compat").collect()),
                  key=lambda v: (v is None, v))
-    assert got == [123456789, None, None]
+    assert got == [7, 123456789, None, None, None]
     bad = [("1", "SP", "1", "10", None, "Um", None, "abc", "Rua")]
     with pytest.raises(PySparkException, match="abc"):
         build(spark, bad, BAIRROS, LOCS, mode="compat", bad_codes="raise").collect()
@@ -71,6 +71,8 @@ def test_municipality_code_zero_and_junk(spark):
                ("2", "SP", "2", "10", None, "Dois", None, "01001001", "Rua")]
     locs = [("1", "SP", "Alfa", None, "1", "M", None, None, "0"),
             ("2", "SP", "Beta", None, "1", "M", None, None, "abc")]
+    decimal = build(spark, streets, BAIRROS, [(*LOCS[0][:8], "3512345.0")], mode="compat", bad_codes="raise")
+    assert {r.MUNICIPIO_IBGE for r in decimal.collect()} == {3512345, None}
     assert {r.MUNICIPIO_IBGE for r in build(spark, streets, BAIRROS, locs).collect()} == {None}
     with pytest.raises(PySparkException, match="abc"):
         build(spark, streets, BAIRROS, locs, mode="compat", bad_codes="raise").collect()
@@ -91,7 +93,7 @@ def test_newline_rule_and_na_text(spark):
     assert got == {"01001000": ("Rua a b", ""), "01001002": ("NA", "NULL")}
     compat = {r.CEP: (r.LOGRADOURO, r.COMPLEMENTO_LOGRADOURO)
               for r in build(spark, streets, BAIRROS, LOCS, mode="compat").collect()}
-    assert compat == {1001000: ("Rua a b", ""), 1001002: ("nan nan", "0")}
+    assert compat == {1001000: ("Rua a b", ""), 1001002: ("nan NA", "NULL")}
 
 
 def test_separator_inside_quotes_and_codes_with_line_ends(spark):

@@ -7,9 +7,11 @@ from collections import Counter
 import pytest
 
 from cepflow.layouts import POSTAL_COLUMNS
-from cepflow.plans.archives import archive_inventory_from, archive_postal_tables_from
+from cepflow.plans.archives import (archive_postal_tables_from, archive_report, package_files,
+                                    write_archive_tables)
 from cepflow.plans.extracts import extract_inventory_from, extract_postal_tables_from
-from fixtures import (CLEAN_ROWS, COMPAT_ROWS, FILE_SCHEMA, extract_rows, release_archive)
+from fixtures import (CLEAN_ROWS, COMPAT_ROWS, FILE_SCHEMA, FILES, encode, extract_rows,
+                      release_archive, zip_bytes)
 
 
 def rows_of(df, drop_first=True):
@@ -70,7 +72,6 @@ def test_archive_rows_both_modes(spark):
 
 
 def test_archive_inventory_statuses(spark):
-    from fixtures import zip_bytes
     good = release_archive()
     # Deliberately broken archives, made up for the test.
     truncated = good[: len(good) // 2]
@@ -78,17 +79,33 @@ def test_archive_inventory_statuses(spark):
     missing = zip_bytes({"eDNE_Basico_0001.zip": zip_bytes({
         "Delimitado/LOG_LOCALIDADE.TXT": b"1@SP@A@@1@M@@A@1"})})
     archives = _archives(spark, [good, truncated, no_package, missing])
-    got = {r.archive: (r.package, r.status) for r in archive_inventory_from(archives).collect()}
+    got = {r.archive: (r.package, r.status, r.missing) for r in archive_report(package_files(archives)).collect()}
     assert got == {
-        "dne/arquivos/0.zip": ("eDNE_Basico_2601.zip", "ok"),
-        "dne/arquivos/1.zip": (None, "unreadable"),
-        "dne/arquivos/2.zip": (None, "no_package"),
-        "dne/arquivos/3.zip": ("eDNE_Basico_0001.zip", "missing_table"),
+        "dne/arquivos/0.zip": ("eDNE_Basico_2601.zip", "ok", []),
+        "dne/arquivos/1.zip": (None, "unreadable", ["locality", "neighbourhood", "street"]),
+        "dne/arquivos/2.zip": (None, "no_package", ["locality", "neighbourhood", "street"]),
+        "dne/arquivos/3.zip": ("eDNE_Basico_0001.zip", "missing_table", ["neighbourhood", "street"]),
     }
     assert {r.archive for r in archive_postal_tables_from(archives).collect()} == {
         "dne/arquivos/0.zip"}
 
 
+@pytest.mark.parametrize("mode,expected", [("clean", CLEAN_ROWS), ("compat", COMPAT_ROWS)])
+def test_one_damaged_state_file_fails_its_archive(spark, tmp_folder, mode, expected):
+    """The second archive's street file for SP is damaged on purpose."""
+    package = bytearray(zip_bytes({name: encode(lines) for name, lines in FILES.items()}))
+    at = package.index(b"LOG_LOGRADOURO_SP.TXT") + len("LOG_LOGRADOURO_SP.TXT")
+    package[at:at + 20] = b"\xff" * 20
+    archives = _archives(spark, [release_archive(), zip_bytes({"eDNE_Basico_1.zip": bytes(package)})])
+    for _ in range(2):  # a second run replaces the first
+        run = write_archive_tables(archives, tmp_folder, mode=mode)
+    assert {r.archive for r in run.rows.collect()} == {"dne/arquivos/0.zip"}
+    assert rows_of(run.rows) == Counter(expected)
+    (problem,) = run.problems.collect()
+    assert (problem.archive, problem.status, problem.damaged) == (
+        "dne/arquivos/1.zip", "unreadable", ["Delimitado/LOG_LOGRADOURO_SP.TXT"])
+
+
 def test_archive_from_a_storage_folder(spark, tmp_folder):
     from cepflow.sources.storage import stored_files
     with open(f"{tmp_folder}/eDNE_Basico.zip", "wb") as fh:

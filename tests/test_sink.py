@@ -66,3 +66,16 @@ def test_parallel_parts_use_the_same_format(spark, tmp_folder):
     lines = whole.split("\n")
     assert lines[0] == "a;b;c;d;e;f;g" and lines[-1] == ""
     assert sorted(lines[1:-1]) == sorted(r.line for r in delimited_lines(df).collect() if r.line != lines[0])
+
+
+def test_parallel_parts_of_each_folder_are_one_text(spark, tmp_folder):
+    df = spark.range(5000).select(F.when(F.col("id") % 50 == 0, "small").otherwise("large").alias("k"),
+                                  F.concat(F.lit("v"), "id").alias("v")).repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_delimited(df, tmp_folder, partition_by="k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for name, rows in (("small", 100), ("large", 4900)):
+        parts = sorted(glob.glob(f"{tmp_folder}/k={name}/part-*"))
+        lines = "".join(open(part, encoding="utf-8").read() for part in parts).split("\n")
+        assert lines[0] == "v" and len(set(lines[1:-1])) == rows == len(lines) - 2
+    assert len(parts) > 1
