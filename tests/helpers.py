@@ -34,18 +34,26 @@ def spark_rows(df) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in df.collect())
 
 
-def duckdb_rows(sql: str, folder: str) -> Counter:
+def duckdb_result(sql: str, folder: str) -> tuple[list[str], Counter]:
+    """Column names and rows of a query over the tables in ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TABLE_NAMES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
+    found = con.execute(sql)
+    return [c[0] for c in found.description], Counter(tuple(_norm(v) for v in row) for row in found.fetchall())
+
+
+def duckdb_rows(sql: str, folder: str) -> Counter:
+    return duckdb_result(sql, folder)[1]
 
 
 def assert_same_rows(df, sql: str, folder: str):
-    got, want = spark_rows(df), duckdb_rows(sql, folder)
+    names, want = duckdb_result(sql, folder)
+    assert df.columns == names
+    got = spark_rows(df)
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
