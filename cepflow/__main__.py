@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         write_delimited(postal, args.output, columns=POSTAL_COLUMNS, single_file=not args.parts)
         return 0
     if args.job == "archives":
-        stored = storage.stored_files(spark, args.archives, glob="*.zip")
+        stored = archives.stored_package_files(storage.list_stored_files(spark, args.archives, glob="*.zip"))
         run = archives.write_archive_tables(stored, args.output, mode=args.mode, single_file=not args.parts)
         return _report(run.problems, "archive", "status", f"{args.output}/problems")
     run = extracts.write_extract_postal_tables(spark, args.tables, args.output,

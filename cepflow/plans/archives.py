@@ -33,6 +33,12 @@ def package_files(archives: DataFrame, keep_content: bool = True) -> DataFrame:
     return files.withColumn("kind", route_kind("member"))
 
 
+def stored_package_files(listing: DataFrame) -> DataFrame:
+    """``package_files`` of archives given by their ``path`` in storage, of any size;
+    an archive's data files are read by several tasks."""
+    return zips.expand_stored_packages(listing, PACKAGE_PATTERN, _DATA_MEMBER).withColumn("kind", route_kind("member"))
+
+
 def archive_report(files: DataFrame) -> DataFrame:
     """Per archive of ``package_files``: package, data files by kind, status ('ok',
     'unreadable', 'no_package' or 'missing_table'), the kinds of file it lacks and
@@ -65,14 +71,15 @@ def archive_postal_tables_from(archives: DataFrame, mode: str = CLEAN,
                                 bad_codes=bad_codes, sized=False)
 
 
-def write_archive_tables(archives: DataFrame, output: str, mode: str = CLEAN,
+def write_archive_tables(files: DataFrame, output: str, mode: str = CLEAN,
                          single_file: bool = False) -> ReleaseRun:
-    """Build and write the postal table of every whole archive under ``output``:
+    """Build and write the postal table of every whole archive of ``package_files`` or
+    ``stored_package_files`` under ``output``:
     Parquet in ``tables``, one ';'-separated text per archive in ``texts``, the data
     files found in ``members``, and in ``problems`` every other archive with what is
     missing or damaged.  All earlier output is replaced."""
-    spark = archives.sparkSession
-    package_files(archives).write.mode("overwrite").parquet(f"{output}/members")
+    spark = files.sparkSession
+    files.write.mode("overwrite").parquet(f"{output}/members")
     files = spark.read.parquet(f"{output}/members")
     archive_report(files).where("status <> 'ok'").write.mode("overwrite").parquet(f"{output}/problems")
     rows = write_release_postal_table(archive_data_files(files), "archive", output, mode=mode,
@@ -120,10 +127,10 @@ def archive_to_postal_table(spark: SparkSession, folder: str) -> DataFrame:
     """The archive job end to end in clean mode: writes every whole archive's
     table and the failed-archive report under a fresh folder of the
     session's checkpoint root, and returns the written rows."""
-    return write_archive_tables(_archives(spark, folder), scratch_folder(spark, "archive-postal-tables")).rows
+    return write_archive_tables(package_files(_archives(spark, folder)), scratch_folder(spark, "archive-postal-tables")).rows
 
 
 def archive_to_postal_table_compat(spark: SparkSession, folder: str) -> DataFrame:
     """The archive job with the original tool's cell values."""
     output = scratch_folder(spark, "archive-postal-tables-compat")
-    return write_archive_tables(_archives(spark, folder), output, mode=COMPAT).rows
+    return write_archive_tables(package_files(_archives(spark, folder)), output, mode=COMPAT).rows

@@ -1,10 +1,10 @@
 """Expanding stored ZIP archives on the executors.
 
-A ZIP can only be read whole, so each archive is one task's work; the
-expander runs in ``mapInPandas`` with the standard ``zipfile`` module,
-filters member names before inflating anything, and yields members in
-batches capped by inflated bytes, so memory stays bounded however large
-the archive's contents are.
+Archives come as rows with their bytes, each opened by one task, or as paths in
+storage, whose members are read by a task each.  The expanders run in
+``mapInPandas`` with the standard ``zipfile`` module, filter member names before
+inflating anything, and yield members in batches capped by inflated bytes, so
+memory stays bounded however large the archive's contents are.
 Unreadable archives give one row with ``error`` set instead of members, so
 failures are reported by path rather than stopping the job.
 """
@@ -126,6 +126,67 @@ def expand_packages(archives: DataFrame, package_pattern: str, member_pattern: s
         "archive string, package string, member string, length bigint, content binary, error string")
 
 
+def _stored_file(path: str):
+    """A stored file opened for ranged reads, by its path as Spark lists it."""
+    from urllib.parse import quote
+
+    from pyarrow import fs
+
+    if path.startswith(("file:", "/")):
+        return fs.LocalFileSystem().open_input_file(re.sub("^file:/*", "/", path))
+    system, place = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+    return system.open_input_file(place)
+
+
+def expand_stored_packages(files: DataFrame, package_pattern: str, member_pattern: str) -> DataFrame:
+    """``expand_packages`` for archives of any size, given by their ``path`` in storage.
+
+    One task per archive reads its directory and its package's; then every data file
+    is read by a task of its own, straight from storage.  No archive is held in
+    memory, only single data files (up to 2 GiB each).
+    """
+    package_name, wanted = re.compile(package_pattern), re.compile(member_pattern)
+    found = "archive string, package string, member string, length bigint, error string"
+
+    def directory(batches):
+        for pdf in batches:
+            rows = []
+            for archive in pdf["path"]:
+                package = None
+                try:
+                    with _stored_file(archive) as stored, zipfile.ZipFile(stored) as outer:
+                        names = [n for n in outer.namelist() if package_name.match(n)]
+                        if not names:
+                            rows.append((archive, None, None, None, NO_MATCH))
+                            continue
+                        package = min(names)
+                        with outer.open(package) as inner, zipfile.ZipFile(inner) as opened:
+                            infos = [i for i in opened.infolist() if not i.is_dir() and wanted.match(i.filename)]
+                    rows += [(archive, package, i.filename, i.file_size, None) for i in infos] or [(archive, package, None, None, None)]
+                except READ_ERRORS:
+                    rows.append((archive, package, None, None, UNREADABLE))
+            yield pd.DataFrame(rows, columns=["archive", "package", "member", "length", "error"])
+
+    def read(batches):
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                content, error = None, row.error
+                if row.member is not None:
+                    try:
+                        with (_stored_file(row.archive) as stored, zipfile.ZipFile(stored) as outer,
+                              outer.open(row.package) as inner, zipfile.ZipFile(inner) as opened):
+                            content = opened.read(row.member)
+                    except READ_ERRORS:
+                        error = UNREADABLE
+                yield pd.DataFrame([(row.archive, row.package, row.member, row.length, content, error)],
+                                   columns=["archive", "package", "member", "length", "content", "error"])
+
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = files.select("path").repartition(parts, "path").mapInPandas(directory, found)
+    return listed.repartition(parts, "archive", "member").mapInPandas(
+        read, "archive string, package string, member string, length bigint, content binary, error string")
+
+
 def members(expanded: DataFrame) -> DataFrame:
     """Readable members only."""
     return expanded.where("error IS NULL AND member IS NOT NULL")

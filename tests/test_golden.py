@@ -8,7 +8,7 @@ import pytest
 
 from cepflow.layouts import POSTAL_COLUMNS
 from cepflow.plans.archives import (archive_postal_tables_from, archive_report, package_files,
-                                    write_archive_tables)
+                                    stored_package_files, write_archive_tables)
 from cepflow.plans.extracts import extract_inventory_from, extract_postal_tables_from
 from fixtures import (CLEAN_ROWS, COMPAT_ROWS, FILE_SCHEMA, FILES, encode, extract_rows,
                       release_archive, zip_bytes)
@@ -98,7 +98,7 @@ def test_one_damaged_state_file_fails_its_archive(spark, tmp_folder, mode, expec
     package[at:at + 20] = b"\xff" * 20
     archives = _archives(spark, [release_archive(), zip_bytes({"eDNE_Basico_1.zip": bytes(package)})])
     for _ in range(2):  # a second run replaces the first
-        run = write_archive_tables(archives, tmp_folder, mode=mode)
+        run = write_archive_tables(package_files(archives), tmp_folder, mode=mode)
     assert {r.archive for r in run.rows.collect()} == {"dne/arquivos/0.zip"}
     assert rows_of(run.rows) == Counter(expected)
     (problem,) = run.problems.collect()
@@ -112,3 +112,20 @@ def test_archive_from_a_storage_folder(spark, tmp_folder):
         fh.write(release_archive("\r"))
     archives = stored_files(spark, tmp_folder, glob="*.zip")
     assert rows_of(archive_postal_tables_from(archives)) == Counter(CLEAN_ROWS)
+
+
+def test_archives_read_by_member_from_storage(spark, tmp_folder):
+    """Names with blanks and signs, a truncated archive, and one without a package."""
+    from pyspark.sql import functions as F
+
+    from cepflow.sources.storage import list_stored_files, stored_files
+    good = release_archive()
+    for name, blob in (("a b%20+é.zip", good), ("cut.zip", good[:-50]), ("none.zip", zip_bytes({"x": b"y"}))):
+        with open(f"{tmp_folder}/{name}", "wb") as fh:
+            fh.write(blob)
+    by_member = stored_package_files(list_stored_files(spark, tmp_folder, glob="*.zip"))
+    whole = package_files(stored_files(spark, tmp_folder, glob="*.zip"))
+    assert sorted(map(str, by_member.collect())) == sorted(map(str, whole.collect()))
+    ids = by_member.where("member IS NOT NULL").select(F.spark_partition_id()).distinct()
+    assert ids.count() > 1
+    assert [r.status for r in archive_report(by_member).orderBy("archive").collect()] == ["ok", "unreadable", "no_package"]
