@@ -7,6 +7,7 @@ SQL over the tables registered as views under their names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..duckdb_sql import (sql_clean_cep, sql_decode, sql_label, sql_parse_id,
                           sql_parse_id_nonzero, sql_search_key, sql_strip)
@@ -305,8 +306,12 @@ FROM street_records GROUP BY 1"""
 
 def write_postal_snapshot(spark: SparkSession, folder: str, path: str) -> str:
     """Write the clean postal table as Parquet at ``path`` (replacing it), for
-    jobs that join against a fixed table many times, such as streams."""
-    postal_table(spark, folder).write.mode("overwrite").parquet(path)
+    jobs that join against a fixed table many times, such as streams.  It is sorted
+    by code, with a folder for each ``area`` (a code's first two digits), so a join
+    with a few codes reads a few folders."""
+    postal = postal_table(spark, folder).withColumn("area", F.substring("CEP", 1, 2).cast("int"))
+    (postal.repartitionByRange("area", "CEP").sortWithinPartitions("area", "CEP")
+     .write.mode("overwrite").partitionBy("area").parquet(path))
     return path
 
 

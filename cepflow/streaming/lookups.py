@@ -105,13 +105,17 @@ def enrich_batch(batch: DataFrame, postal: DataFrame,
 
     The batch's distinct codes (bounded by the trigger's batch size, and
     counted before use) are broadcast to cut the postal table down to its
-    matching rows with a semi-join, so the large table is scanned but never
-    shuffled per batch; the small remainder is then left-joined."""
+    matching rows with a semi-join, so the large table is never
+    shuffled per batch; the small remainder is then left-joined.  ``postal`` has the
+    ``area`` of each code; only the folders of the batch's areas are read."""
     looks = with_typed_cep(batch.select("lookup_id", "requested_at", "cep_text"),
                            "cep_text").drop("cep_text")
     rows = postal.where(F.col("CEP").isNotNull()).select(
-        F.col("CEP").alias("cep"), "LOGRADOURO", "NOME_BAIRRO", "NOME_LOCALIDADE", "UF")
+        F.col("CEP").alias("cep"), "LOGRADOURO", "NOME_BAIRRO", "NOME_LOCALIDADE", "UF", "area")
     codes = looks.select("cep").where(F.col("cep").isNotNull()).distinct()
+    # At most a hundred numbers.
+    areas = [r[0] for r in codes.select(F.substring("cep", 1, 2).cast("int")).distinct().collect()]
+    rows = rows.where(F.col("area").isin(areas)).drop("area")
     if has_at_most(codes, max_broadcast_codes):
         rows = rows.join(F.broadcast(codes), "cep", "left_semi")
     return looks.join(rows, "cep", "left").select(
