@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..layouts import POSTAL_COLUMNS
+from ..operators.joins import bounded_broadcast
 from ..plans.extracts import extract_postal_tables_from, with_extract
 from ..sources.sink import write_delimited
 from .runner import run_to_end
@@ -42,7 +43,7 @@ def _rebuild(output: str):
         if touched.isEmpty():
             return
         files = (spark.read.parquet(landing).where(F.col("batch_id") <= batch_id)
-                 .join(F.broadcast(touched), "extract"))
+                 .join(bounded_broadcast(touched), "extract"))
         # The newest landing of a path is its current version.
         w = Window.partitionBy("path").orderBy(F.desc("modification_time"), F.desc("batch_id"))
         current = (files.withColumn("_r", F.row_number().over(w)).where("_r = 1")
@@ -50,7 +51,9 @@ def _rebuild(output: str):
         rebuilt = extract_postal_tables_from(current)
         (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("extract").parquet(tables_dir))
-        write_delimited(rebuilt, text_dir, columns=POSTAL_COLUMNS, partition_by="extract")
+        written = (spark.read.schema(rebuilt.schema).option("basePath", tables_dir).parquet(tables_dir)
+                   .join(bounded_broadcast(touched), "extract", "left_semi"))
+        write_delimited(written, text_dir, columns=POSTAL_COLUMNS, partition_by="extract")
 
     return process
 
