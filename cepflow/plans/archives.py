@@ -91,7 +91,10 @@ def write_archive_tables(files: DataFrame, output: str, mode: str = CLEAN,
 
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_table(spark, folder, "postal_archives")
+    """The stored archives, dealt out so that they are opened in parallel even where
+    one stored file holds many."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tables.read_table(spark, folder, "postal_archives").select("path", "content").repartition(parts, "path")
 
 
 def _with_failures(expanded: DataFrame, name: str) -> tuple[DataFrame, str]:
