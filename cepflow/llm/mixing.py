@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from .common import WORD_PATTERN, stored
 
-#: Ranges of draws per source.
-RANGES = 4096
+#: Ranges of draws between any draw and its double.  A range then holds less than
+#: a thousandth of a source, whatever the level of its quality weights.
+RANGES = 512
 SYMBOLS = "!\"#$%&()*+/<=>?@[\\]^_`{|}~"
 
 
@@ -35,12 +36,13 @@ def plainness(text: str = "text") -> Column:
 
 
 def draws(docs: DataFrame, quality: Column | None = None, seed: int = 0) -> DataFrame:
-    """``docs`` with ``size`` (words), ``_tie`` and ``_draw``.  The draw comes from
-    a hash of id and text, so a rerun gives the same mix."""
+    """Each of ``docs`` as ``row``, with ``source``, ``size`` (words), ``_tie`` and
+    ``_draw``.  The draw comes from a hash of id and text, so a rerun gives the same
+    mix."""
     quality = plainness() if quality is None else quality
     u = (F.shiftrightunsigned("_tie", 11) + 0.5) / F.lit(float(1 << 53))
-    return (docs.withColumns({"size": word_count(),
-                              "_tie": F.xxhash64(F.lit(seed), "doc_id", "text"), "_quality": quality})
+    return (docs.select(F.struct("*").alias("row"), "source", word_count().alias("size"),
+                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("_tie"), quality.alias("_quality"))
             .withColumn("_draw", -F.log(u) / F.col("_quality")).drop("_quality"))
 
 
@@ -82,7 +84,7 @@ def draw_limits(sized: DataFrame, targets: DataFrame, whole: bool) -> DataFrame:
     targets = targets.withColumn(
         "epochs", F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0))
     targets = targets.withColumn("_left", words - F.col("epochs") * F.col("source_size"))
-    part = F.least(F.lit(RANGES - 1), F.floor((1 - F.exp(-F.col("_draw"))) * RANGES)).cast("int")
+    part = F.floor(F.log2(F.greatest("_draw", F.lit(1e-300))) * RANGES).cast("int")
     sized = sized.withColumn("_range", part)
     running = F.sum("words").over(Window.partitionBy("source").orderBy("_range"))
     sums = sized.groupBy("source", "_range").agg(F.sum("size").alias("words"))
@@ -133,7 +135,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0,
     return (sized.join(limits, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("taken", F.col("size") * F.col("epochs")
                         + F.when(F.col("_last_draw").isNull(), 0).otherwise(more))
-            .select(*docs.columns, "size", "source_size", "target", "taken"))
+            .select("row.*", "size", "source_size", "target", "taken"))
 
 
 def repeat_taken(mixed: DataFrame) -> DataFrame:

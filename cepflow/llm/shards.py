@@ -107,12 +107,12 @@ def assign_shards(measured: DataFrame, slot_map: DataFrame) -> DataFrame:
     holds a whole shard.
     """
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("virtual_slot")) - F.col("rows")
-    slots = slot_map.select("virtual_slot", "shard", before.alias("_rows_before"))
+    slots = slot_map.select("virtual_slot", F.struct("shard", before.alias("rows_before")).alias("shard"))
     within = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")
     own = [c for c in measured.columns if c not in ("shard", "row_in_shard")]
-    return (measured.select(*own).withColumn("_row", F.row_number().over(within).cast("long"))
+    return (measured.select(*own, F.row_number().over(within).cast("long").alias("row_in_shard"))
             .join(F.broadcast(slots), "virtual_slot")
-            .select(*own, "shard", (F.col("_rows_before") + F.col("_row") - 1).alias("row_in_shard")))
+            .select(*own, "shard.shard", (F.col("shard.rows_before") + F.col("row_in_shard") - 1).alias("row_in_shard")))
 
 
 def shard_documents(docs: DataFrame, shards: int, map_folder: str) -> DataFrame:

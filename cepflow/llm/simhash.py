@@ -136,9 +136,18 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2, seed: in
 
 def keep_one(docs: DataFrame, words: int = 3, distance: int = 2, seed: int = 42) -> DataFrame:
     """``docs`` without near-duplicates: of each group the row with the smallest
-    id stays.  Rows without an id come last, and equal ids are told apart by a
-    hash of the text."""
-    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    groups = near_duplicates(docs.select(name.alias("doc_id"), "text"), words, distance, seed)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_name")).distinct()
-    return docs.withColumn("_name", name).join(kept, "_name", "left_semi").dropDuplicates(["_name"]).drop("_name")
+    id stays.
+
+    Rows without an id come last, and equal ids are told apart by a hash of the
+    text; of rows that repeat both, one stays.  Null and blank texts form one group.
+    Other columns come out unchanged, whatever their names.  The three columns that
+    name a row are never null, so that both steps at the end use one shuffle.
+    """
+    name = {"unnamed": F.col("doc_id").isNull(),
+            "id": F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)),
+            "text_hash": F.xxhash64("text")}
+    named = [column.alias(part) for part, column in name.items()]
+    groups = near_duplicates(docs.select(F.struct(*named).alias("doc_id"), "text"), words, distance, seed)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*").distinct()
+    return (docs.select(F.struct("*").alias("row"), *named).join(kept, list(name), "left_semi")
+            .dropDuplicates(list(name)).select("row.*"))

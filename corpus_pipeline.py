@@ -23,8 +23,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = quality.train(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
     if model is None:
         return docs
-    scored = quality.score_quality(docs.withColumnRenamed("score", "_score"), model)
-    return scored.where(F.col("score") >= GOOD).select(*docs.columns)
+    scored = quality.score_quality(docs.select(F.struct("*").alias("row"), "text"), model)
+    return scored.where(F.col("score") >= GOOD).select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,12 +39,17 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents until each source has its share."""
-    return mixing.repeat_taken(mixing.mix_sources(docs, whole=True)).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source")
+    return mixing.repeat_taken(mixing.mix_sources(rows, whole=True)).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put every row into one of 24 shards of near equal bytes."""
-    return shards.shard_documents(docs, 24, scratch_folder(spark, "slot-maps"))
+    """Put every row into one of 24 shards of near equal bytes.  Columns are added,
+    unless the documents have one of that name."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    sharded = shards.shard_documents(rows, 24, scratch_folder(spark, "slot-maps"))
+    own = {c.lower() for c in docs.columns}
+    return sharded.select("row.*", *[c for c in sharded.columns[len(rows.columns):] if c not in own])
 
 
 STAGES = [

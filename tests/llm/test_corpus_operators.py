@@ -99,6 +99,15 @@ def test_better_documents_are_drawn_more_often(spark):
     assert good > 3 * bad
 
 
+@pytest.mark.parametrize("quality", [1e-6, 1.0, 1e6])
+def test_no_range_of_draws_holds_much_of_a_source(spark, quality):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("w").alias("text"), F.lit("s").alias("source"))
+    drawn = mixing.draws(docs, F.lit(quality))
+    largest = drawn.groupBy(F.floor(F.log2("_draw") * mixing.RANGES)).count().agg(F.max("count")).first()[0]
+    assert largest < 50
+    assert mixing.mix_sources(docs, share=0.3, quality=F.lit(quality)).agg(F.sum("taken")).first()[0] == 6000
+
+
 def test_shards_are_even_and_few_slots_move(spark, tmp_folder):
     docs = small_docs(spark)
     folder = f"{tmp_folder}/maps"
@@ -186,6 +195,16 @@ def test_without_labels_all_documents_stay(spark, tmp_folder):
     assert kept.columns == docs.columns and kept.count() == docs.count()
 
 
+def test_stages_leave_columns_of_any_name_alone(spark, sf0001):
+    names = ["score", "epochs", "size", "shard", "row", "unnamed", "id", "_id", "_hash", "_source", "_tie", "_row", "text_hash"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, sf0001)
+        assert result.columns[:len(docs.columns)] == docs.columns, name
+        kept = result.select(*docs.columns)
+        assert kept.count() > 0.3 * docs.count() and kept.exceptAll(docs.join(kept.select("doc_id"), "doc_id").select(*docs.columns)).count() == 0, name
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf001, odd):
     for folder in (sf001, odd):
         docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -99,7 +99,9 @@ def plain_words(text):
     return "".join(c if c.isascii() and c.isalnum() or not c.isascii() else " " for c in low).split(" ")
 
 
-def test_benchmark_phrases_and_proximity(spark, docs):
+@pytest.mark.parametrize("broadcast_rows", [phrases.BROADCAST_ROWS, 50])
+def test_benchmark_phrases(spark, docs, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(phrases, "BROADCAST_ROWS", broadcast_rows)
     rows = docs.collect()
     longer = [r.text for r in rows if r.text and 60 < len(r.text) < 400][:6]
     items = [*((i, t[10:80]) for i, t in enumerate(longer)), (70, "one"), (71, None), (72, "..."), (None, longer[0][5:90])]
@@ -141,12 +143,11 @@ def test_rows_without_an_id_are_told_apart(spark):
 def test_proximity_takes_words_in_any_order(spark):
     docs = spark.createDataFrame([(1, "far red blue green far"), (2, "green x x x x red blue"), (3, "blue green RED")],
                                  "doc_id long, text string")
-    windows = phrases.benchmark_windows(spark.createDataFrame([(9, "red green blue")], "item_id long, text string"), 3)
-    terms = windows.select(F.explode("words").alias("term"))
-    anchored = phrases.anchored_windows(windows, phrases.term_counts(docs, terms))
-    index = phrases.postings(docs, anchored.select("term"), 2)
-    assert {r.doc_id for r in phrases.proximity_matches(index, anchored).collect()} == {1, 3}
-    assert phrases.phrase_matches(index, anchored).count() == 0
+    benchmark = spark.createDataFrame([(9, "red green blue"), (8, None)], "item_id long, text string")
+    near = phrases.near_benchmark(docs, benchmark, 3, reach=2)
+    assert {(r.doc_id, *r["items"]) for r in near.collect()} == {(1, "9"), (3, "9")}
+    assert {r.doc_id for r in phrases.near_benchmark(docs, benchmark, 3, reach=6).collect()} == {1, 2, 3}
+    assert phrases.benchmark_hits(docs, benchmark, 3).where("n_hit > 0").count() == 0
 
 
 @pytest.mark.parametrize("batch_rows", [10_000, 7])
