@@ -152,11 +152,16 @@ def linked_vectors(classes: DataFrame, length: int, cosine: float) -> DataFrame:
     numbered = stored(blocks.join(numbers, "block").drop("block"), "numbered-blocks")
     pairs = close_blocks(numbered.select("number", "low", "high"), numbers.count(), reach)
 
+    # Each block gets the numbers of its partners.  Every file of blocks then meets every other
+    # one where they are stored, so no vector is shuffled once for each pair.
+    partners = stored(pairs, "block-pairs").groupBy("a").agg(F.collect_list("b").alias("partners"))
+
     def side(name: str) -> DataFrame:
         return numbered.select(F.col("number").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("keys", "copies", "vectors")))
 
-    return stored(stored(pairs, "block-pairs").join(side("a"), "a").join(side("b"), "b").mapInArrow(
-        lambda batches: compare(batches, length, cosine), "key long, links long, member long"), "vector-links")
+    first = stored(side("a").join(partners, "a"), "blocks-with-partners")
+    met = first.crossJoin(side("b")).where(F.array_contains("partners", F.col("b"))).drop("partners")
+    return stored(met.mapInArrow(lambda batches: compare(batches, length, cosine), "key long, links long, member long"), "vector-links")
 
 
 def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9) -> DataFrame:

@@ -40,6 +40,28 @@ def test_vectors_of_other_lengths_hide_no_links(spark):
     assert [(r.n_links, r.component_id) for r in got] == [(1, 0), (1, 0), (0, 2), (1, 3), (1, 3), (0, 5)]
 
 
+def test_vectors_are_not_shuffled_for_each_pair_of_blocks(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, name, write=vectors.stored):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(vectors, "stored", noted)
+    monkeypatch.setattr(vectors, "BLOCK", 10)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rnd = np.random.default_rng(3)
+        rows = [(i, rnd.normal(size=8).tolist()) for i in range(200)]
+        rows += [(200 + i, [2 * x for x in v]) for i, v in rows[:50]]
+        got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.99).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert {r.vec_id: r.component_id for r in got if r.vec_id >= 200} == {200 + i: i for i in range(50)}
+    assert "Exchange" not in plans["vector-links"]
+
+
 def small_docs(spark, n=600):
     rnd = random.Random(5)
     rows = [(i, "w " * rnd.randrange(40) + "!" * rnd.randrange(3), rnd.choice(["b", "b", "b", "a", "é", None, ""]), "clash")
