@@ -8,7 +8,8 @@ apart agree at most steps: edit distance has become Hamming distance.
 A fingerprint samples these steps.  Each of its digits hashes the text around one
 step, drawn evenly from all steps in a way that depends on the walk's length alone
 and rarely changes with it.  Some digits together form a band; texts that share a
-band are candidates, and their whole fingerprints decide.
+band are candidates, and their whole fingerprints decide.  With more bands than
+digits may differ, no pair is missed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -130,13 +131,40 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return found.astype(object).where(known, None)
 
 
+def links_between_groups(grouped: DataFrame, least: float) -> DataFrame:
+    """(a, b): the roots of all groups of (node, fingerprint, root) in which some
+    fingerprints have a likeness of at least ``least``.
+
+    Such fingerprints differ in few digits.  Cut into one band more than that, they
+    have a band in common, so no link is missed.  In a band, members of the largest
+    group there are only compared with those of others, never among themselves."""
+    bands = min(DIGITS, int(DIGITS * 15 / 16 * (1 - least) + 1e-9) + 1)
+    cuts = [DIGITS * k // bands for k in range(bands + 1)]
+    digits = F.hex("fingerprint")
+    keys = F.array(*(F.hash(F.lit(k), F.substring(digits, lo + 1, hi - lo)) for k, (lo, hi) in enumerate(zip(cuts, cuts[1:]))))
+    sizes = grouped.groupBy("root").agg(F.least(F.count("*"), F.lit((1 << 15) - 1)).alias("size")).where("size > 1")
+    # Groups by size, then by root; single fingerprints come first.
+    weight = F.when(F.col("size").isNotNull(), F.shiftleft("size", 48).bitwiseOR(F.col("root").bitwiseAND(F.lit((1 << 48) - 1))))
+    members = (grouped.join(sizes, "root", "left").select("node", F.coalesce(weight, F.lit(0)).alias("weight"), F.explode(keys).alias("key")))
+    top = Window.partitionBy("key")
+    members = members.withColumn("top", F.max("weight").over(top))
+    small = members.where("weight < top OR top = 0").select("key", "node", "weight")
+    others = members.select("key", F.col("node").alias("other"), F.col("weight").alias("other_weight"))
+    pairs = stored(small.join(others, "key").where("weight < other_weight OR (other_weight = 0 AND weight = 0 AND node < other)")
+                   .select("node", "other").distinct(), "candidates")
+    return (pairs.join(grouped.select("node", "fingerprint", F.col("root").alias("a")), "node")
+            .join(grouped.select(F.col("node").alias("other"), F.col("fingerprint").alias("other_print"), F.col("root").alias("b")), "other")
+            .where(likeness("fingerprint", "other_print") >= least).select("a", "b"))
+
+
 def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """(fingerprint, component_id) of every distinct fingerprint of (doc_id, fingerprint).
 
-    In each band, all that agree are compared with one of them, another one in every
-    band, and linked at a likeness of ``least``: large groups make no pairs, and hold
-    together over their bands.  ``component_id`` is the smallest id reachable over
-    links.  Rows with a null id get a component but never name one.
+    Fingerprints are linked at a likeness of ``least``.  First, all that agree in a
+    band are compared with one of them, another one in every band: this joins most of
+    a large group without making pairs.  Then the links between the groups found so
+    far are searched for completely.  ``component_id`` is the smallest id reachable
+    over links.  Rows with a null id get a component but never name one.
     """
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
                    .withColumn("node", F.xxhash64("fingerprint")), "distinct-fingerprints")
@@ -149,6 +177,8 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     texts = nodes.select("node", "fingerprint")
     links = (pairs.join(texts, "node").join(texts.toDF("leader", "other"), "leader")
              .where(likeness("fingerprint", "other") >= least).select(F.col("node").alias("a"), F.col("leader").alias("b")))
-    merged = nodes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = merged.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return merged.join(smallest, "root").select("fingerprint", "component_id")
+    grouped = stored(nodes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "first-groups")
+    joined = connected_components(links_between_groups(grouped, least)).toDF("root", "whole")
+    merged = grouped.join(joined, "root", "left").withColumn("whole", F.coalesce("whole", "root"))
+    smallest = merged.groupBy("whole").agg(F.min("first_id").alias("component_id"))
+    return merged.join(smallest, "whole").select("fingerprint", "component_id")

@@ -67,6 +67,30 @@ def test_groups_of_near_copies(spark):
     assert edits.near_copies(prints.limit(0)).count() == 0
 
 
+def test_every_link_between_fingerprints_counts(spark):
+    """Made-up fingerprints: chains whose neighbours differ in as many digits as a
+    link allows, but for one step that goes further."""
+    rnd = np.random.default_rng(4)
+    rows = []
+    for _ in range(40):
+        digits = rnd.integers(0, 16, edits.DIGITS)
+        for step in range(6):
+            rows.append((len(rows), digits.copy()))
+            changed = rnd.choice(edits.DIGITS, 25 if step == 2 else 24, replace=False)
+            digits[changed] = (digits[changed] + rnd.integers(1, 16, len(changed))) % 16
+        for _ in range(6):  # copies in one digit, all in one group
+            rows.append((len(rows), np.where(np.arange(edits.DIGITS) == rnd.integers(edits.DIGITS), (digits + 1) % 16, digits)))
+    table = spark.createDataFrame([(i, bytearray((d[::2] << 4 | d[1::2]).astype(np.uint8).tobytes())) for i, d in rows],
+                                  "doc_id long, fingerprint binary")
+    got = {r.doc_id: r.component_id for r in table.join(edits.near_copies(table), "fingerprint").collect()}
+    prints = np.array([d for _, d in rows])
+    linked = (prints[:, None] == prints[None]).sum(axis=2) >= edits.DIGITS - 24
+    group = np.arange(len(rows))
+    for _ in range(30):
+        group = np.array([group[near].min() for near in linked])
+    assert [got[i] for i in range(len(rows))] == group.tolist()
+
+
 def slow_negatives(rows, chosen):
     """(anchor, positive, rank, negative, positive_score, negative_score) in plain Python."""
     good = {i: (label, [math.floor(256 * x) for x in v]) for i, v, label in rows
