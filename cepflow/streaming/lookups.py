@@ -63,7 +63,8 @@ def write_new_lookups(output: str, schema: str,
             earlier = written_lookups(spark, output, schema).where(
                 (F.col("batch_id") < batch_id) & F.col("day").isin(days)).select("lookup_id")
             new = change(batch.join(earlier, "lookup_id", "left_anti"))
-            (new.withColumn("day", day).write.mode("overwrite").partitionBy("day")
+            # Few files a day, however many tasks a large batch has: later batches list them all.
+            (new.withColumn("day", day).hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
              .parquet(f"{output}/batch_id={batch_id}"))
         finally:
             batch.unpersist()

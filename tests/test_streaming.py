@@ -131,3 +131,19 @@ def test_lookups_that_land_hours_late_are_kept_once(spark, tmp_folder):
     file("d", (6, "01", 13), (3, "10", 13))
     file("e", (7, "20", 13), (2, "20", 21))
     assert sorted(r.lookup_id for r in run().collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_a_batch_of_many_tasks_writes_few_files_a_day(spark, tmp_folder):
+    """Made-up lookups of two days, with shuffles that stay in eight parts."""
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        batch = spark.range(400).select(
+            F.col("id").alias("lookup_id"), F.lit("01001000").alias("cep_text"),
+            F.expr("timestamp'2026-01-05 12:00:00' + make_interval(0, 0, 0, id % 2)").cast("timestamp").alias("requested_at"),
+            F.lit("2026-01-09 12:00:00").cast("timestamp").alias("received_at"), F.lit("web").alias("channel"))
+        stream_lookups.write_new_lookups(f"{tmp_folder}/out", stream_lookups.LOOKUP_SCHEMA)(batch, 0)
+    finally:
+        spark.conf.set(coalesce, "true")
+    written = stream_lookups.written_lookups(spark, f"{tmp_folder}/out", stream_lookups.LOOKUP_SCHEMA)
+    assert written.count() == 400 and len(written.inputFiles()) == 2
