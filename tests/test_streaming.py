@@ -147,3 +147,19 @@ def test_a_batch_of_many_tasks_writes_few_files_a_day(spark, tmp_folder):
         spark.conf.set(coalesce, "true")
     written = stream_lookups.written_lookups(spark, f"{tmp_folder}/out", stream_lookups.LOOKUP_SCHEMA)
     assert written.count() == 400 and len(written.inputFiles()) == 2
+
+
+def test_arrivals_need_no_state_between_batches(spark, tmp_folder):
+    """Made-up listings: of rows listed at one time the longest counts, and a batch that
+    is written again replaces its own events."""
+    def listed(*rows):
+        return spark.createDataFrame(rows, "path string, day string, length long, seen string").select(
+            "path", F.to_timestamp("day").alias("modification_time"), "length", F.to_timestamp("seen").alias("listed_at"))
+
+    write = listing.write_new_arrivals(f"{tmp_folder}/out")
+    first = listed(("a", "2026-01-01", 1, "2026-01-03"), ("a", "2026-01-01", 2, "2026-01-03"), ("a", "2026-01-01", 9, "2026-01-04"))
+    write(first, 0)
+    for _ in range(2):
+        write(listed(("a", "2026-01-01", 5, "2026-01-05"), ("a", "2026-01-02", 7, "2026-01-05")), 1)
+    got = listing.written_arrivals(spark, f"{tmp_folder}/out").orderBy("modification_time").collect()
+    assert [(r.path, r.length, r.first_listed_at.day) for r in got] == [("a", 2, 3), ("a", 7, 5)]
