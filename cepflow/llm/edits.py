@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -28,6 +28,8 @@ from .components import connected_components
 
 #: Digits of a fingerprint, bytes that a digit looks at, bands and digits of a band.
 DIGITS, AROUND, BANDS, BAND = 128, 8, 8, 6
+#: Fingerprints of a band that are paired at most, and rows of a block in larger bands.
+CROWD, BLOCK = 32, 512
 #: Steps after which the table of the walk starts anew.
 PERIOD = 256
 #: Bytes walked at a time, to bound memory.
@@ -131,14 +133,59 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return found.astype(object).where(known, None)
 
 
+def groups_linked_in_block(most: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function over the rows (first, fingerprint, root) of a block that links (a, b)
+    the roots of fingerprints in which at most ``most`` digits differ, one of them from
+    the rows marked ``first``, the other from the rest.
+
+    Groups that are linked already count as one, so there are no more links than rows."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        prints = np.frombuffer(b"".join(rows["fingerprint"]), np.uint64).reshape(-1, DIGITS // 16)
+        first, roots = rows["first"].to_numpy(bool), rows["root"].to_numpy()
+        others, groups, links = prints[~first], roots[~first], []
+        for one, root in zip(prints[first], roots[first]):
+            differ = others ^ one
+            differ |= differ >> np.uint64(2)
+            differ |= differ >> np.uint64(1)  # the lowest bit of a digit says whether it differs
+            near = np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1) <= most
+            found = np.unique(groups[near])
+            links += [(root, group) for group in found if group != root]
+            if len(found) > 1:
+                groups[np.isin(groups, found)] = found[0]
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    return compare
+
+
+def links_in_crowds(crowded: DataFrame, grouped: DataFrame, most: int) -> DataFrame:
+    """(a, b): links between the groups of (key, node, first) that share a key.  Rows
+    marked ``first`` are compared with all rows of their key, a block of each at a time."""
+    def blocks(rows: str) -> Column:
+        return F.ceil(F.col(rows) / BLOCK)
+
+    counts = crowded.groupBy("key").agg(F.count_if("first").alias("firsts"), F.count("*").alias("all")).where("firsts > 0")
+    rows = crowded.join(counts, "key").join(grouped.select("node", "fingerprint", "root"), "node")
+    own, other = (F.pmod("node", blocks(side)) for side in ("firsts", "all"))
+
+    def every(side: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), blocks(side) - 1))
+
+    left = rows.where("first").select("key", own.alias("i"), every("all").alias("j"), F.lit(True).alias("first"), "fingerprint", "root")
+    right = rows.select("key", every("firsts").alias("i"), other.alias("j"), F.lit(False).alias("first"), "fingerprint", "root")
+    return left.unionByName(right).groupBy("key", "i", "j").applyInPandas(groups_linked_in_block(most), "a long, b long")
+
+
 def links_between_groups(grouped: DataFrame, least: float) -> DataFrame:
-    """(a, b): the roots of all groups of (node, fingerprint, root) in which some
+    """(a, b): links that join all groups of (node, fingerprint, root) in which some
     fingerprints have a likeness of at least ``least``.
 
     Such fingerprints differ in few digits.  Cut into one band more than that, they
     have a band in common, so no link is missed.  In a band, members of the largest
-    group there are only compared with those of others, never among themselves."""
-    bands = min(DIGITS, int(DIGITS * 15 / 16 * (1 - least) + 1e-9) + 1)
+    group there are only compared with those of others, never among themselves.  The
+    few members of most bands are paired; those of crowded ones, where pairs would be
+    too many rows, are compared in blocks."""
+    most = int(DIGITS * 15 / 16 * (1 - least) + 1e-9)
+    bands = min(DIGITS, most + 1)
     cuts = [DIGITS * k // bands for k in range(bands + 1)]
     digits = F.hex("fingerprint")
     keys = F.array(*(F.hash(F.lit(k), F.substring(digits, lo + 1, hi - lo)) for k, (lo, hi) in enumerate(zip(cuts, cuts[1:]))))
@@ -146,15 +193,19 @@ def links_between_groups(grouped: DataFrame, least: float) -> DataFrame:
     # Groups by size, then by root; single fingerprints come first.
     weight = F.when(F.col("size").isNotNull(), F.shiftleft("size", 48).bitwiseOR(F.col("root").bitwiseAND(F.lit((1 << 48) - 1))))
     members = (grouped.join(sizes, "root", "left").select("node", F.coalesce(weight, F.lit(0)).alias("weight"), F.explode(keys).alias("key")))
-    top = Window.partitionBy("key")
-    members = members.withColumn("top", F.max("weight").over(top))
-    small = members.where("weight < top OR top = 0").select("key", "node", "weight")
+    same = Window.partitionBy("key")
+    members = members.withColumn("top", F.max("weight").over(same)).withColumn("members", F.count("*").over(same))
+    first = F.expr("weight < top OR top = 0")
+    crowded = stored(members.where(F.col("members") > CROWD).select("key", "node", first.alias("first")), "crowded-bands")
+    members = members.where(F.col("members") <= CROWD)
+    small = members.where(first).select("key", "node", "weight")
     others = members.select("key", F.col("node").alias("other"), F.col("weight").alias("other_weight"))
     pairs = stored(small.join(others, "key").where("weight < other_weight OR (other_weight = 0 AND weight = 0 AND node < other)")
                    .select("node", "other").distinct(), "candidates")
-    return (pairs.join(grouped.select("node", "fingerprint", F.col("root").alias("a")), "node")
-            .join(grouped.select(F.col("node").alias("other"), F.col("fingerprint").alias("other_print"), F.col("root").alias("b")), "other")
-            .where(likeness("fingerprint", "other_print") >= least).select("a", "b"))
+    links = (pairs.join(grouped.select("node", "fingerprint", F.col("root").alias("a")), "node")
+             .join(grouped.select(F.col("node").alias("other"), F.col("fingerprint").alias("other_print"), F.col("root").alias("b")), "other")
+             .where(likeness("fingerprint", "other_print") >= least).select("a", "b"))
+    return links.unionByName(links_in_crowds(crowded, grouped, most))
 
 
 def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:

@@ -91,6 +91,43 @@ def test_every_link_between_fingerprints_counts(spark):
     assert [got[i] for i in range(len(rows))] == group.tolist()
 
 
+def test_crowded_bands_make_few_pairs_and_lose_no_link(spark, monkeypatch):
+    """Made-up fingerprints: variants of one that share many bands, most of them too
+    different to be linked."""
+    rnd = np.random.default_rng(5)
+    base, rows = rnd.integers(0, 16, edits.DIGITS), []
+
+    def variant(digits, many):
+        changed = rnd.choice(edits.DIGITS, many, replace=False)
+        digits = digits.copy()
+        digits[changed] = (digits[changed] + rnd.integers(1, 16, many)) % 16
+        return digits
+
+    for number in range(300):
+        rows.append(variant(base, 30))
+        if number % 3 == 0:
+            rows.append(variant(rows[-1], 24))
+    sizes, stored = {}, edits.stored
+
+    def counted(df, name):
+        found = stored(df, name)
+        sizes[name] = max(sizes.get(name, 0), found.count())
+        return found
+
+    monkeypatch.setattr(edits, "stored", counted)
+    monkeypatch.setattr(edits, "BLOCK", 50, raising=False)
+    table = spark.createDataFrame([(i, bytearray((d[::2] << 4 | d[1::2]).astype(np.uint8).tobytes())) for i, d in enumerate(rows)],
+                                  "doc_id long, fingerprint binary")
+    got = {r.doc_id: r.component_id for r in table.join(edits.near_copies(table), "fingerprint").collect()}
+    prints = np.array(rows)
+    linked = (prints[:, None] == prints[None]).sum(axis=2) >= edits.DIGITS - 24
+    group = np.arange(len(rows))
+    for _ in range(len(rows)):
+        group = np.array([group[near].min() for near in linked])
+    assert [got[i] for i in range(len(rows))] == group.tolist()
+    assert 100 < len(set(group.tolist())) < len(rows) and sizes["candidates"] < 10 * len(rows)
+
+
 def slow_negatives(rows, chosen):
     """(anchor, positive, rank, negative, positive_score, negative_score) in plain Python."""
     good = {i: (label, [math.floor(256 * x) for x in v]) for i, v, label in rows
