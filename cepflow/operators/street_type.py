@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import ACCENT_FOLD, clean_newlines, strip_white_space
+from ..session import written_once
 from ..sources import tables
 from .joins import bounded_broadcast
 
@@ -100,7 +101,9 @@ def street_type_accuracy(streets: DataFrame, holdout: float = 0.2, seed: int = 7
     typed = _typed(streets)
     states = streets.select("log_nu", "ufe_sg").distinct()
     labelled = typed.where(F.col("type_key").isNotNull()).join(states, "log_nu")
-    train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
+    # Fitting reads its rows several times; each part is split off and written once.
+    train, test = (written_once(part.select("ufe_sg", "type_key", "words"), "typed-lines")
+                   for part in labelled.randomSplit([1.0 - holdout, holdout], seed=seed))
     model = fit_street_type_model(train)
     common = (train.groupBy("ufe_sg", "type_key").count()
               .withColumn("_r", F.row_number().over(

@@ -30,3 +30,9 @@ def test_accuracy_report_per_state(spark):
     model = sum(r.accuracy * r.lines for r in report) / total
     baseline = sum(r.baseline * r.lines for r in report) / total
     assert 0 <= baseline < model <= 1
+
+
+def test_accuracy_report_does_not_start_from_the_streets_again(spark):
+    from cepflow.operators.street_type import street_type_accuracy
+    report = street_type_accuracy(streets(spark, os.path.join(data_root(), "sf0.01")))
+    assert not any("street_records" in path for path in report.inputFiles())
