@@ -57,17 +57,15 @@ def write_new_lookups(output: str, schema: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         day = F.coalesce(F.to_date("requested_at"), F.lit("1970-01-01").cast("date"))
-        batch = batch.dropDuplicates(["lookup_id"]).persist()
-        try:
-            days = [r[0] for r in batch.select(day).distinct().collect()]
-            earlier = written_lookups(spark, output, schema).where(
-                (F.col("batch_id") < batch_id) & F.col("day").isin(days)).select("lookup_id")
-            new = change(batch.join(earlier, "lookup_id", "left_anti"))
-            # Few files a day, however many tasks a large batch has: later batches list them all.
-            (new.withColumn("day", day).hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
-             .parquet(f"{output}/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        # The batch is read again, not cached: a cached shuffle keeps all its partitions,
+        # however small the batch.
+        days = [r[0] for r in batch.select(day).distinct().collect()]
+        earlier = written_lookups(spark, output, schema).where(
+            (F.col("batch_id") < batch_id) & F.col("day").isin(days)).select("lookup_id")
+        new = change(batch.dropDuplicates(["lookup_id"]).join(earlier, "lookup_id", "left_anti"))
+        # Few files a day, however many tasks a large batch has: later batches list them all.
+        (new.withColumn("day", day).hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
+         .parquet(f"{output}/batch_id={batch_id}"))
     return write
 
 

@@ -163,3 +163,26 @@ def test_arrivals_need_no_state_between_batches(spark, tmp_folder):
         write(listed(("a", "2026-01-01", 5, "2026-01-05"), ("a", "2026-01-02", 7, "2026-01-05")), 1)
     got = listing.written_arrivals(spark, f"{tmp_folder}/out").orderBy("modification_time").collect()
     assert [(r.path, r.length, r.first_listed_at.day) for r in got] == [("a", 2, 3), ("a", 7, 5)]
+
+
+def made_up_lookups(spark, ids, day="2026-01-05"):
+    return spark.createDataFrame([(i, "01001000", f"{day} 12:30:00", "web" if i % 2 else None) for i in ids], "id long, cep string, at string, via string").select(
+        F.col("id").alias("lookup_id"), F.col("cep").alias("cep_text"), F.to_timestamp("at").alias("requested_at"),
+        F.to_timestamp("at").alias("received_at"), F.col("via").alias("channel"))
+
+
+def test_a_small_batch_needs_few_tasks(spark, tmp_folder):
+    """Made-up lookups, with far more shuffle partitions than they need."""
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    spark.sparkContext.setJobGroup(tmp_folder, "small batches")
+    try:
+        write = stream_lookups.write_new_lookups(f"{tmp_folder}/out", stream_lookups.LOOKUP_SCHEMA)
+        for batch_id in range(2):
+            write(made_up_lookups(spark, range(batch_id, 9)), batch_id)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(tmp_folder) for s in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(tracker.getStageInfo(s).numCompletedTasks for s in stages if tracker.getStageInfo(s)) < 500
