@@ -8,10 +8,12 @@ repeats nor loses rows:
   replayed batch overwrites its own folder) and by day of the request.  A
   lookup is new if no earlier batch wrote it on that day, so it may land any
   time late, in any order, and only the days that a batch touches are read;
-* the hourly counts are updated in place as late lookups arrive (update
-  mode); each micro-batch's changed windows are written under their batch
-  id, a replayed batch overwrites its own folder, and reading takes the
-  latest value per window.
+* the hourly counts find new lookups in the same way.  Each micro-batch writes the
+  current value of the windows that it changes under its batch id, and reading takes
+  the latest value per window.
+
+No job keeps state between micro-batches, so a micro-batch costs what its own rows and
+days cost, not a visit to every partition of a state store.
 """
 
 from __future__ import annotations
@@ -77,25 +79,37 @@ def dedup_lookups(spark: SparkSession, source: str, output: str, checkpoint: str
     return written_lookups(spark, output, LOOKUP_SCHEMA).drop("batch_id", "day")
 
 
-def hourly_counts(stream: DataFrame, lateness: str = "72 hours") -> DataFrame:
-    """Distinct lookups per request hour and channel; windows stay open for
-    ``lateness`` after the newest request seen, so late arrivals count."""
-    return (stream.withWatermark("requested_at", lateness)
-            .dropDuplicates(["lookup_id", "requested_at"])
-            .groupBy(F.window("requested_at", "1 hour"), "channel")
-            .agg(F.count(F.lit(1)).alias("lookups"))
-            .select(F.col("window.start").alias("window_start"), "channel", "lookups"))
-
-
-def lookup_counts_hourly(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         lateness: str = "72 hours") -> DataFrame:
-    """Run the hourly counts until all landed files are processed; return
-    the current count of every window."""
-    counts = hourly_counts(lookup_stream(spark, source), lateness)
-    run_to_end(counts.writeStream.outputMode("update")
-               .foreachBatch(write_changelog(output)), checkpoint)
-    return read_changelog(spark, output, ["window_start", "channel"], ["lookups"],
-                          "window_start timestamp, channel string, lookups bigint")
+COUNTED_SCHEMA = "lookup_id bigint, requested_at timestamp, channel string"
+COUNTS_SCHEMA = "window_start timestamp, channel string, lookups bigint"
+
+
+def write_hourly_counts(output: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds a micro-batch's new lookups to the counts of
+    their request hour and channel, and writes the windows that it changes."""
+    # Readers of ``output`` pass over names that start with an underscore.
+    counted = f"{output}/_counted/lookups"
+    write_counted = write_new_lookups(counted, COUNTED_SCHEMA, lambda new: new.select("lookup_id", "requested_at", "channel"))
+    write_counts = write_changelog(output)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_counted(batch, batch_id)
+        spark = batch.sparkSession
+        new = (written_lookups(spark, counted, COUNTED_SCHEMA).where(F.col("batch_id") == batch_id)
+               .groupBy(F.window("requested_at", "1 hour").start.alias("window_start"), "channel")
+               .agg(F.count(F.lit(1)).alias("lookups")).withColumn("changed", F.lit(True)))
+        if batch_id > 0:
+            earlier = read_changelog(spark, output, ["window_start", "channel"], ["lookups"], COUNTS_SCHEMA, before=batch_id)
+            new = new.unionByName(earlier.withColumn("changed", F.lit(False)))
+        counts = new.groupBy("window_start", "channel").agg(F.sum("lookups").alias("lookups"), F.max("changed").alias("changed"))
+        write_counts(counts.where("changed").drop("changed"), batch_id)
+    return write
+
+
+def lookup_counts_hourly(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
+    """Count distinct lookups per request hour and channel until all landed files are
+    processed, however late a lookup lands; return the current count of every window."""
+    run_to_end(lookup_stream(spark, source).writeStream.foreachBatch(write_hourly_counts(output)), checkpoint)
+    return read_changelog(spark, output, ["window_start", "channel"], ["lookups"], COUNTS_SCHEMA)
 
 
 def enrich_batch(batch: DataFrame, postal: DataFrame,

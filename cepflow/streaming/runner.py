@@ -28,8 +28,11 @@ def write_changelog(output: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_changelog(spark: SparkSession, output: str, keys: list[str], values: list[str],
-                   schema: str) -> DataFrame:
-    """The latest value of every key across a batch-id changelog."""
+                   schema: str, before: int | None = None) -> DataFrame:
+    """The latest value of every key across a batch-id changelog, or across its batches
+    ``before`` one."""
     log = spark.read.schema(f"{schema}, batch_id bigint").parquet(output)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
     latest = F.max_by(F.struct(*values), "batch_id")
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[f"_v.{v}" for v in values])

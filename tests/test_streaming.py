@@ -186,3 +186,19 @@ def test_a_small_batch_needs_few_tasks(spark, tmp_folder):
     tracker = spark.sparkContext.statusTracker()
     stages = {s for job in tracker.getJobIdsForGroup(tmp_folder) for s in tracker.getJobInfo(job).stageIds}
     assert 0 < sum(tracker.getStageInfo(s).numCompletedTasks for s in stages if tracker.getStageInfo(s)) < 500
+
+
+def test_hourly_counts_keep_no_state_and_count_any_late_lookup(spark, tmp_folder):
+    """Made-up lookups; the last file lands again and holds a lookup that is weeks late."""
+    def run():
+        found = stream_lookups.lookup_counts_hourly(spark, f"{tmp_folder}/in/*", f"{tmp_folder}/out", f"{tmp_folder}/ckpt")
+        return {(r.window_start.day, r.channel): r.lookups for r in found.collect()}
+
+    made_up_lookups(spark, range(5)).coalesce(1).write.parquet(f"{tmp_folder}/in/a")
+    assert run() == {(5, None): 3, (5, "web"): 2}
+    made_up_lookups(spark, range(3, 8), "2026-01-05").coalesce(1).write.parquet(f"{tmp_folder}/in/b")
+    made_up_lookups(spark, [90], "2026-01-30").coalesce(1).write.parquet(f"{tmp_folder}/in/c")
+    run()
+    made_up_lookups(spark, [7, 11]).coalesce(1).write.parquet(f"{tmp_folder}/in/d")
+    assert run() == {(5, None): 4, (5, "web"): 5, (30, None): 1}
+    assert not os.path.exists(f"{tmp_folder}/ckpt/state")
