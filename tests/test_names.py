@@ -43,6 +43,12 @@ def test_every_pair_one_error_apart_is_found(spark):
     assert len(got) == len(expected) and set(map(tuple, got)) == expected and len(expected) > 100
 
 
+def test_long_names_have_no_more_keys(spark):
+    names = spark.createDataFrame([("RUA",), ("RUA DAS ACACIAS " * 40,)], "text string").withColumn("scope", F.lit(1))
+    found = names.select(F.size(typos.kept_character_keys("text", "scope")).alias("keys")).collect()
+    assert [r.keys for r in found] == [6, 6]
+
+
 def test_typed_addresses(spark):
     streets = spark.createDataFrame(
         [("1", "SP", "1", "Sé", "01001000", "Praça"), ("2", "SP", "1.0", "das Acácias", "01001001", "Rua"),
