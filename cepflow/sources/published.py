@@ -3,7 +3,7 @@
 Spark's CSV reader takes one column order for all files and splits no file whose
 quoted fields span lines.  Here files are read as lines, in splits of any size.  A line
 with an odd number of quotes opens or closes a quoted field that goes on in the next
-line; only splits that such a field touches are put in order and joined up again.
+line; only blocks of lines that such a field touches are put in order and joined up again.
 """
 
 from __future__ import annotations
@@ -13,11 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import bounded_broadcast
+from ..operators.joins import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast, has_at_most
 from .delimited import tokenize
 
 SKIP, FAIL = "skip", "fail"
 
+# Lines that are put in order together: a task's memory does not depend on the size of a split.
+BLOCK_LINES = 1 << 16
+
 
 @dataclass
 class Published:
@@ -29,24 +32,26 @@ class Published:
 def _records(lines: DataFrame) -> DataFrame:
     """(path, split, at, record) of every record, placed where its first line is."""
     odd = (F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))) % 2
-    lines = lines.withColumn("odd", odd)
-    # Whether a quoted field is open where a split starts; a few numbers per split.
-    splits = lines.groupBy("path", "split").agg(F.sum("odd").alias("odds"))
-    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    touched = (splits.withColumn("open", F.coalesce(F.sum("odds").over(earlier), F.lit(0)) % 2)
-               .where("odds > 0 OR open = 1").select("path", "split", "open"))
+    lines = lines.withColumns({"odd": odd, "block": F.expr(f"at div {BLOCK_LINES}")})
+    block = ["path", "split", "block"]
+    # Whether a quoted field is open where a block starts; a few numbers per block.
+    blocks = lines.groupBy(block).agg(F.sum("odd").alias("odds"))
+    earlier = Window.partitionBy("path").orderBy("split", "block").rowsBetween(Window.unboundedPreceding, -1)
+    touched = (blocks.withColumn("open", F.coalesce(F.sum("odds").over(earlier), F.lit(0)) % 2)
+               .where("odds > 0 OR open = 1").select(*block, "open"))
     touched = bounded_broadcast(touched)
-    whole = lines.join(touched, ["path", "split"], "left_anti").select("path", "split", "at", F.col("value").alias("record"))
-    inside = Window.partitionBy("path", "split").orderBy("at")
+    whole = lines.join(touched, block, "left_anti").select("path", "split", "at", F.col("value").alias("record"))
+    inside = Window.partitionBy(block).orderBy("at")
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
-    placed = (lines.join(touched, ["path", "split"])
+    placed = (lines.join(touched, block)
               .withColumn("starts", (F.col("open") + F.coalesce(F.sum("odd").over(before), F.lit(0))) % 2 == 0))
-    # The record of a line starts at the last starting line before it, maybe in an earlier split.
+    # The record of a line starts at the last starting line before it, maybe in an earlier block.
     start = F.when(F.col("starts"), F.struct("split", "at"))
     placed = placed.withColumn("start", F.last(start, ignorenulls=True).over(inside))
-    tails = placed.groupBy("path", "split").agg(F.max("start").alias("last_start"))
-    tails = tails.withColumn("carried", F.last("last_start", ignorenulls=True).over(earlier)).select("path", "split", "carried")
-    joined = (placed.join(tails, ["path", "split"]).withColumn("start", F.coalesce("start", "carried"))
+    tails = placed.groupBy(block).agg(F.max(F.when(F.col("starts"), F.col("at"))).alias("at"))
+    last_start = F.when(F.col("at").isNotNull(), F.struct("split", "at"))
+    tails = tails.withColumn("carried", F.last(last_start, ignorenulls=True).over(earlier)).select(*block, "carried")
+    joined = (placed.join(tails, block).withColumn("start", F.coalesce("start", "carried"))
               .groupBy("path", "start").agg(F.array_sort(F.collect_list(F.struct("split", "at", "value"))).alias("parts")))
     return whole.unionByName(joined.select("path", "start.split", "start.at", F.array_join("parts.value", "\n").alias("record")))
 
@@ -75,9 +80,12 @@ def read_published(spark: SparkSession, paths: str | list[str], schema: str, sep
         F.monotonically_increasing_id().alias("at"), "value")
     records = _records(lines).withColumn("fields", tokenize("record", sep))
     if header:
-        first = (lines.where("split = 0").groupBy("path").agg(F.min("at").alias("top"), F.min_by("value", "at").alias("names"))
-                 .withColumn("names", tokenize("names", sep)))
-        records = records.join(bounded_broadcast(first), "path").where("at <> top")
+        # A file's first line is found by its number alone: an aggregate that carries text sorts its input.
+        tops = lines.where("split = 0").groupBy("path").agg(F.min("at").alias("at")).select("at")
+        few = has_at_most(tops, DEFAULT_MAX_BROADCAST_ROWS)
+        first = (lines.join(F.broadcast(tops) if few else tops, "at", "left_semi")
+                 .select("path", F.col("at").alias("top"), tokenize("value", sep).alias("names")))
+        records = records.join(F.broadcast(first) if few else first, "path").where("at <> top")
     else:
         records = records.withColumn("names", F.array(*(F.lit(f.name) for f in wanted)))
     too_long = F.size("fields") > F.size("names")

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from cepflow.sources import published
 from cepflow.sources.published import read_published
 from cepflow.sources.sink import write_delimited
 
@@ -14,7 +15,9 @@ SCHEMA = "a string, b string, n bigint"
 
 @pytest.mark.parametrize("split", ["128m", "300"])
 @pytest.mark.parametrize("header", [True, False])
-def test_what_was_written_is_read_back(spark, tmp_folder, split, header):
+@pytest.mark.parametrize("block", [3, published.BLOCK_LINES])
+def test_what_was_written_is_read_back(spark, tmp_folder, monkeypatch, split, header, block):
+    monkeypatch.setattr(published, "BLOCK_LINES", block)
     rnd = random.Random(1)
     values = [None, "x", " outer ", "NA", "007", 'say "x"', "a;b", "two\nlines", "\n\n", 'q"\n";', "cr\rx", "é日", "long " * 100 + "\n;" * 9]
     rows = [(rnd.choice(values), rnd.choice(values), rnd.choice([None, 5, -12])) for _ in range(400)]
@@ -42,3 +45,12 @@ def test_own_headers_and_bad_records(spark, tmp_folder):
         read_published(spark, tmp_folder, SCHEMA, bad_lines="fail").rows.collect()
     with pytest.raises(ValueError):
         read_published(spark, tmp_folder, SCHEMA, bad_lines="warn")
+
+
+def test_lines_are_not_sorted_to_find_the_header(spark, tmp_folder):
+    with open(f"{tmp_folder}/one.csv", "w", encoding="utf-8") as file:
+        file.write("a;b\n" + "x;y\n" * 50)
+    found = read_published(spark, tmp_folder, SCHEMA)
+    for part in (found.rows, found.skipped):
+        assert "SortAggregate" not in part._jdf.queryExecution().executedPlan().toString()
+    assert found.rows.count() == 50
